@@ -73,3 +73,28 @@ def top_k_per_group(
     survivors = staged.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= F.lit(k)).drop("_r", "_salt")
     w2 = Window.partitionBy(*group).orderBy(*order)
     return survivors.withColumn(rank_name, F.row_number().over(w2)).filter(F.col(rank_name) <= F.lit(k))
+
+
+def with_running_total(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over all rows strictly before each row in ``order`` (unique values).
+
+    Range partitions are summed and their offsets broadcast (one number per
+    partition); the running sum inside a partition is a window over that
+    partition's rows only.
+    """
+    from lendscope.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    totals = placed.groupBy("_pid").agg(F.sum(value).alias("_t"))
+    offsets = totals.withColumn(
+        "_offset", F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_pid", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        placed.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_offset") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .drop("_pid", "_offset")
+    )

@@ -121,3 +121,17 @@ def recode_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "segment_loans").select("Loan_ID", C.binary_label().alias("label"))
+
+
+def csv_export_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the segment training table as CSV with a header, plus a column metadata CSV
+    giving each column's inferred role; returns the metadata."""
+    from lendscope.operators.profiling import column_roles
+    from lendscope.sources.files import write_csv
+
+    seg = read_table(spark, data_dir, "segment_loans")
+    base = fresh_path(spark, "segment_export")
+    write_csv(seg, f"{base}/data")
+    meta = column_roles(seg).select("column_name", F.col("role").alias("type"))
+    write_csv(meta.coalesce(1), f"{base}/metadata")
+    return spark.read.schema("column_name string, type string").option("header", True).csv(f"{base}/metadata")

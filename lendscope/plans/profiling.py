@@ -91,3 +91,7 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_class_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.pairwise_class_bins(read_table(spark, data_dir, "segment_loans"), SEGMENT_NUMERIC_COLUMNS, "Loan_Status")
+
+
+def null_profile_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return P.null_profile(read_table(spark, data_dir, table))
