@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import full_match, r2
 
-FALSE = F.lit(False)
 
 PAN_RULE = "[A-Z]{5}[0-9]{4}[A-Z]"
 # Mobile: optional literal prefix '0/91' as written; corrected reads it as '0' or '91'.
@@ -72,7 +71,7 @@ BUREAU_FLAGS = [
 
 
 def _true(c: Column) -> Column:
-    return F.coalesce(c, FALSE)
+    return F.coalesce(c, F.lit(False))
 
 
 def _given(c: Column) -> Column:
@@ -89,7 +88,7 @@ def min_qualification_runs() -> Column:
 def min_qualification_signals(semantics: str = "reference") -> Column:
     mobile_rule = MOBILE_RULE_CORRECTED if semantics == "corrected" else MOBILE_RULE
     ok = _true(full_match(F.col("pan"), PAN_RULE)) & _true(full_match(F.col("mobile"), mobile_rule))
-    values = {f: FALSE for f in MIN_QUALIFICATION_FLAGS}
+    values = {f: F.lit(False) for f in MIN_QUALIFICATION_FLAGS}
     values["overall_min_qualification_check_success"] = ok
     return F.struct(*[v.alias(k) for k, v in values.items()])
 
@@ -106,19 +105,19 @@ def behaviour_signals(fail_months: float = DELINQUENCY_MONTHS_FAIL) -> Column:
     broken = loan_flag.isNull() | count.isNull()
     delinquent = _true(F.col("months_since_last_delinquency") >= F.lit(fail_months))
     values = {
-        "monthly_matm_transactions_flag": FALSE,
-        "monthly_cash_withdrawal_flag": FALSE,
-        "debt_flag": F.when(broken, FALSE).otherwise(count >= F.lit(1.0)),
-        "delinquency_flag": F.when(broken, FALSE).otherwise(delinquent),
-        "existing_loans_flag": F.when(broken, FALSE).otherwise(loan_flag),
-        "existing_trade_lines_flag": F.when(broken, FALSE).otherwise(loan_flag),
-        "overall_behavioural_check_success": F.when(broken, FALSE).otherwise(~delinquent),
+        "monthly_matm_transactions_flag": F.lit(False),
+        "monthly_cash_withdrawal_flag": F.lit(False),
+        "debt_flag": F.when(broken, F.lit(False)).otherwise(count >= F.lit(1.0)),
+        "delinquency_flag": F.when(broken, F.lit(False)).otherwise(delinquent),
+        "existing_loans_flag": F.when(broken, F.lit(False)).otherwise(loan_flag),
+        "existing_trade_lines_flag": F.when(broken, F.lit(False)).otherwise(loan_flag),
+        "overall_behavioural_check_success": F.when(broken, F.lit(False)).otherwise(~delinquent),
     }
     return F.struct(*[v.alias(k) for k, v in values.items()])
 
 
 def intent_signals() -> Column:
-    return F.struct(*[FALSE.alias(f) for f in INTENT_FLAGS])
+    return F.struct(*[F.lit(False).alias(f) for f in INTENT_FLAGS])
 
 
 def location_runs() -> Column:
@@ -133,7 +132,7 @@ def location_signals(state_names: list[str], semantics: str = "reference") -> Co
         state = F.upper(F.trim(state))
     else:
         state = F.upper(state)
-    in_list = _true(state.isin(upper_states)) if upper_states else FALSE
+    in_list = _true(state.isin(upper_states)) if upper_states else F.lit(False)
     values = {
         "pincode_check_flag": _true(full_match(F.col("pincode"), PINCODE_RULE)),
         "city_check_flag": in_list,
@@ -146,7 +145,7 @@ def location_signals(state_names: list[str], semantics: str = "reference") -> Co
 
 def bureau_signals(min_score: float = BUREAU_MIN_SCORE) -> Column:
     """Needs ``credit_score``."""
-    values = {f: FALSE for f in BUREAU_FLAGS}
+    values = {f: F.lit(False) for f in BUREAU_FLAGS}
     values["overall_bureau_elimination_success"] = _true(F.col("credit_score") > F.lit(min_score))
     return F.struct(*[v.alias(k) for k, v in values.items()])
 

@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_fallback_roots: dict[int, str] = {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -24,18 +27,15 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; set on the SparkContext so ``checkpoint()`` works."""
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        root = _fallback_roots.get(id(sc))
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-        elif _is_local(spark):
-            root = tempfile.mkdtemp(prefix="lendscope-ckpt-")
-        else:
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-            )
-        spark.conf.set(CHECKPOINT_CONF, root)
+        if not _is_local(spark):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        # A local session without the setting gets its own fresh folder.
+        root = tempfile.mkdtemp(prefix="lendscope-ckpt-")
+        _fallback_roots[id(sc)] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
