@@ -14,12 +14,17 @@ KEY = "application_id"
 def one_per_application(df: DataFrame, key: str = KEY) -> DataFrame:
     """Keep one row per application id.
 
-    Redelivered copies carry the same id and identical values, so any copy will do.
-    Spark plans this as a partial (map-side) plus final hash aggregate on the key;
-    apply it to the narrowest frame possible, ideally the computed results, so the
-    shuffle carries few columns.
+    Redelivered copies carry the same id and identical values in every column, so
+    distinct rows are one per application. ``distinct`` plans a hash aggregate
+    keyed on the columns (partial on the map side, no sort), where dropping
+    duplicates by key alone would need ``first()`` buffers that force a sort-based
+    aggregate for text columns. Apply it to the narrowest frame possible, ideally
+    the computed results, so the shuffle carries few columns. ``key`` must be
+    among the columns.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column")
+    return df.distinct()
 
 
 # Accepted choices of the enumerated request fields; matched exactly (case and spaces count).

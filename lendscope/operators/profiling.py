@@ -161,7 +161,6 @@ def top_value_counts(df: DataFrame, columns: list[str], k: int = 50) -> DataFram
         ["column_name"],
         [F.col("count").desc(), F.col("value").asc()],
         k,
-        salt_of=F.col("value"),
     )
     return ranked.select("column_name", "value", "count", F.col("rank").cast("int"))
 

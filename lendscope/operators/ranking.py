@@ -58,21 +58,15 @@ def top_k_per_group(
     order: list[Column],
     k: int,
     rank_name: str = "rank",
-    salt_of: Column | None = None,
-    salts: int = 64,
 ) -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (a total order within the group).
 
-    Two stages keep every window small: first the top k within (group, salt),
-    where the salt spreads a large group over many tasks, then the top k of the
-    at most k x salts survivors of each group.
+    Spark plans ``row_number() <= k`` with a partial group limit before the
+    shuffle (WindowGroupLimit), so each map task sends at most k rows per group
+    and a large group never reaches one task whole.
     """
-    salt = F.pmod(F.xxhash64(salt_of if salt_of is not None else F.monotonically_increasing_id()), F.lit(salts))
-    staged = df.withColumn("_salt", salt)
-    w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
-    survivors = staged.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= F.lit(k)).drop("_r", "_salt")
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    return survivors.withColumn(rank_name, F.row_number().over(w2)).filter(F.col(rank_name) <= F.lit(k))
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= F.lit(k))
 
 
 def with_running_total(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:

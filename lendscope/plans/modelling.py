@@ -21,6 +21,7 @@ from lendscope.operators import metrics as M
 from lendscope.operators import sampling as S
 from lendscope.operators.features import apply_min_max, fill_values, fit_medians, fit_ranges
 from lendscope.operators.neighbours import approx_knn, exact_knn
+from lendscope.plans.common import cached_report, table_fingerprint
 from lendscope.plans.inputs import (
     credit_frames,
     credit_preprocessing,
@@ -232,7 +233,15 @@ def _prepared(fit_rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Five classifier families by three-fold cross-validated AUC and fit time."""
+    """Five classifier families by three-fold cross-validated AUC and fit time.
+
+    The report is kept per input fingerprint, so a rerun over unchanged data reads it back.
+    """
+    key = f"{table_fingerprint(read_table(spark, data_dir, 'credit_history'))}-folds{folds}"
+    return cached_report(spark, "cv_comparison", key, lambda: _cross_validated_comparison(spark, data_dir, folds))
+
+
+def _cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
     checkpoint_root(spark)
     train, _ = credit_frames(spark, data_dir)
     train = S.contiguous_folds(train, "row_id", folds).cache()
@@ -276,8 +285,16 @@ def randomized_search(spark: SparkSession, data_dir: str, n_settings: int = 20,
     """Mean five-fold stratified AUC of 20 drawn boosting settings, ranked.
 
     Folds are prepared once; the settings x folds fits run concurrently
-    (``parallelism`` Spark jobs at a time), as CrossValidator does.
+    (``parallelism`` Spark jobs at a time), as CrossValidator does, longest fits
+    first. The report is kept per input fingerprint and settings.
     """
+    key = f"{table_fingerprint(read_table(spark, data_dir, 'credit_history'))}-{n_settings}-{folds}-{seed}"
+    return cached_report(
+        spark, "boosting_search", key, lambda: _randomized_search(spark, data_dir, n_settings, folds, seed, parallelism)
+    )
+
+
+def _randomized_search(spark: SparkSession, data_dir: str, n_settings: int, folds: int, seed: int, parallelism: int) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     checkpoint_root(spark)
@@ -301,7 +318,10 @@ def randomized_search(spark: SparkSession, data_dir: str, n_settings: int = 20,
         scored = model.transform(valid_rows).select("label", L.positive_probability("probability").alias("score"))
         return i, M.roc_auc(scored)[0]
 
-    jobs = [(i, f) for i in range(len(settings)) for f in range(folds)]
+    jobs = sorted(
+        [(i, f) for i in range(len(settings)) for f in range(folds)],
+        key=lambda j: -settings[j[0]]["rounds"] * (settings[j[0]]["max_depth"] + 1),
+    )
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, jobs))
     aucs: dict[int, list[float]] = {}

@@ -34,7 +34,7 @@ from lendscope.operators.ranking import with_row_number
 from lendscope.plans import modelling, profiling
 from lendscope.plans.inputs import credit_frames, credit_preprocessing, home_loan_frames, home_loan_preprocessing, segment_frame
 from lendscope.schemas import DELINQUENCY_FEATURES
-from lendscope.session import checkpoint_root, fresh_path, work_path
+from lendscope.session import checkpoint_root, fresh_path, path_exists, work_path
 
 HOME_LOAN_MODELS = {
     "random_forest": lambda: L.random_forest(100, 25, 42),
@@ -121,14 +121,13 @@ def home_loan_training(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
 
 def _saved_or_trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
+    """The saved model of ``name``; trained and saved as home_loan_training does when absent."""
     path = model_path(spark, data_dir, name)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         pre, train, _, _ = _home_loan_split(spark, data_dir)
         model = _fit_home_loan_model(name, pre, _rebalance(train))
         model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def home_loan_scoring(spark: SparkSession, data_dir: str, model_name: str = "RDF") -> DataFrame:

@@ -65,7 +65,7 @@ def test_top_k_per_group(spark):
     rnd = random.Random(3)
     rows = [(g, f"v{i}", rnd.randint(1, 20)) for g in ("x", "y") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, v string, n long")
-    got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("v").asc()], 10, salt_of=F.col("v"), salts=8).toPandas()
+    got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("v").asc()], 10).toPandas()
     for g in ("x", "y"):
         want = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:10]
         have = got[got.g == g].sort_values("rank")
