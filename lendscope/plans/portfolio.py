@@ -63,3 +63,15 @@ def decision_store_append(spark: SparkSession, data_dir: str, as_of: str | None
     )
     store.append_parquet(fresh, path)
     return store.read_store(spark, path)
+
+
+def portfolio_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard snapshot: the status counts and the decision listing, each written as
+    JSON and replaced on every run; returns the counts."""
+    from lendscope.session import work_path
+
+    counts = status_counts(spark, data_dir)
+    base = work_path(spark, "dashboard_snapshot")
+    counts.coalesce(1).write.mode("overwrite").json(f"{base}/summary")
+    decision_listing(spark, data_dir).write.mode("overwrite").json(f"{base}/decisions")
+    return spark.read.schema(counts.schema).json(f"{base}/summary")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from lendscope.models.preprocess import ColumnPreprocessor, YeoJohnson
 from lendscope.operators import cleaning as C
 from lendscope.operators import features as FE
-from lendscope.operators.profiling import numeric_columns, text_columns
-from lendscope.plans.common import write_and_read
+from lendscope.operators.profiling import text_columns
 from lendscope.schemas import DELINQUENCY_FEATURES, SEGMENT_NUMERIC_COLUMNS, SEGMENT_TEXT_COLUMNS
 from lendscope.session import fresh_path
 from lendscope.sources import read_table

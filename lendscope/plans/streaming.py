@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.plans.common import load_scoring_inputs, run_date
 from lendscope.session import fresh_path
-from lendscope.streaming.status_stream import start_status_counts
+from lendscope.streaming.status_stream import start_decision_log_stream, start_status_counts
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -24,3 +24,24 @@ def stream_status_counts(spark: SparkSession, data_dir: str, as_of: str | None =
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/counts")
+
+
+def stream_assessment(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Run the continuous assessment over the feed until caught up; return the logged decisions.
+
+    Each distinct arriving application gets all risk measures, the rule signals and
+    its status, and is appended once to the decision log.
+    """
+    inputs = load_scoring_inputs(spark, data_dir, with_states=True)
+    base = fresh_path(spark, "decision_stream")
+    query = start_decision_log_stream(
+        spark,
+        data_dir,
+        "loan_applications*.parquet",
+        inputs,
+        run_date(spark, as_of),
+        log_path=f"{base}/log",
+        checkpoint_path=f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/log")

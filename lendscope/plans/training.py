@@ -33,7 +33,6 @@ from lendscope.operators import sampling as S
 from lendscope.operators.ranking import with_row_number
 from lendscope.plans import modelling, profiling
 from lendscope.plans.inputs import credit_frames, credit_preprocessing, home_loan_frames, home_loan_preprocessing, segment_frame
-from lendscope.schemas import DELINQUENCY_FEATURES
 from lendscope.session import checkpoint_root, fresh_path, path_exists, work_path
 
 HOME_LOAN_MODELS = {

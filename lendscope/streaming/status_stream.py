@@ -60,3 +60,36 @@ def start_status_counts(
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def start_decision_log_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str,
+    inputs: ScoringInputs,
+    as_of,
+    log_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+):
+    """Append one decision per new application to a parquet decision log (append mode).
+
+    The decision carries identity, the request and the result as structs, and the
+    status; redelivered copies are dropped by the stateful de-duplication, so each
+    application is logged once, across restarts too.
+    """
+    from lendscope.schemas import ASSESSMENT_NAMES, REQUEST_FIELD_NAMES
+
+    distinct = application_stream(spark, folder, file_glob).dropDuplicates(["application_id"])
+    decided = early_warning(distinct, inputs, as_of).select(
+        "application_id",
+        "pan",
+        "first_name",
+        "last_name",
+        F.struct(*[F.col(c) for c in REQUEST_FIELD_NAMES]).alias("input_data"),
+        F.struct(*[F.col(c) for c in ASSESSMENT_NAMES]).alias("result_data"),
+        "status",
+    )
+    writer = decided.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start(log_path)

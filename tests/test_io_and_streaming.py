@@ -99,3 +99,11 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "ReadSchema" in plan and "address" not in plan.split("ReadSchema")[1].split("\n")[0]
     rules = A.location_rule(spark, small_dir)
     assert "PushedFilters: [IsNotNull(pincode)" in _physical(rules)
+
+
+def test_stream_assessment_equals_batch_status(spark, small_dir):
+    from lendscope.plans.streaming import stream_assessment
+
+    streamed = {r["application_id"]: r["status"] for r in stream_assessment(spark, small_dir).collect()}
+    batch = {r["application_id"]: r["status"] for r in A.warning_status(spark, small_dir).collect()}
+    assert streamed == batch
