@@ -81,15 +81,21 @@ RANGES: dict[str, tuple[float, float]] = {
 PAN_PATTERN = "[A-Za-z]{5}[0-9]{4}[A-Za-z]"
 
 
-def field_error(name: str, semantics: str = "reference") -> Column:
+def _trimmed(name: str) -> str:
+    return f"_trimmed_{name}"
+
+
+def field_error(name: str, semantics: str = "reference", trimmed: bool = False) -> Column:
     """The reason code of one request field, or null when it passes.
 
     Codes, the first that applies: null, blank, too_long, format, choice, integer, range.
+    With ``trimmed``, text fields read their outer-white-space-free value from a
+    precomputed column (see ``validate``).
     """
     c = F.col(name)
     checks: list[tuple[Column, str]] = [(c.isNull(), "null")]
     if name in TEXT_LIMITS:
-        t = strip_outer_whitespace(c)
+        t = F.col(_trimmed(name)) if trimmed else strip_outer_whitespace(c)
         checks.append((t == F.lit(""), "blank"))
         checks.append((F.length(t) > F.lit(TEXT_LIMITS[name]), "too_long"))
         if name == "pan":
@@ -112,17 +118,22 @@ def field_error(name: str, semantics: str = "reference") -> Column:
     return expr
 
 
-def validation_errors(semantics: str = "reference") -> Column:
+def validation_errors(semantics: str = "reference", trimmed: bool = False) -> Column:
     """``array<string>`` of 'field:code' for every failing request field, in request order."""
-    items = [F.concat(F.lit(n + ":"), field_error(n, semantics)) for n, _ in REQUEST_FIELDS]
+    items = [F.concat(F.lit(n + ":"), field_error(n, semantics, trimmed)) for n, _ in REQUEST_FIELDS]
     return F.array_compact(F.array(*items))
 
 
 def validate(df: DataFrame, semantics: str = "reference") -> DataFrame:
-    """Add ``errors`` (every failing field with its code) and ``valid`` (no errors)."""
-    return df.withColumn("errors", validation_errors(semantics)).withColumn(
-        "valid", F.size("errors") == F.lit(0)
-    )
+    """Add ``errors`` (every failing field with its code) and ``valid`` (no errors).
+
+    Outer white space is stripped once per text field in a projection of its own
+    (Spark keeps a non-cheap expression used several times in its own projection),
+    so each check reads the stripped value instead of recomputing the regex.
+    """
+    stripped = df.withColumns({_trimmed(n): strip_outer_whitespace(F.col(n)) for n in TEXT_LIMITS})
+    checked = stripped.withColumn("errors", validation_errors(semantics, trimmed=True))
+    return checked.drop(*[_trimmed(n) for n in TEXT_LIMITS]).withColumn("valid", F.size("errors") == F.lit(0))
 
 
 def reject_reasons(validated: DataFrame) -> DataFrame:
