@@ -104,42 +104,47 @@ def random_undersample(
     return df.filter(F.col(label).eqNullSafe(F.lit(minority_label))).unionByName(kept)
 
 
-def smote(
+def smote_vectors(
     df: DataFrame,
     key: str,
     label: str,
-    features: list[str],
+    vector: str,
     target_ratio: float = 0.25,
     k: int = 5,
     seed: int = 42,
     minority_label: int = 1,
 ) -> DataFrame:
-    """Synthetic minority rows until minority / majority reaches ``target_ratio``.
-
-    Rows with a null feature take no part. Exactly max(0, floor(ratio x M) - m)
-    new rows: parents are dealt round-robin in seeded-hash order; each new row
-    picks one of its parent's k nearest other minority rows (exact, ties by key)
-    and a weight u in [0, 1], both from seeded hashes, and lies at a + u (b - a).
-    Output: parent key, neighbour key, u, the features, and the label.
+    """Synthetic minority rows on a packed feature column (array<double>).
+
+    Rows whose vector is null or holds a null take no part. Exactly
+    max(0, floor(ratio x M) - m) new rows: parents are dealt round-robin in
+    seeded-hash order; each new row picks one of its parent's k nearest other
+    minority rows (exact, ties by key) and a weight u in [0, 1], both from seeded
+    hashes, and lies at a + u (b - a). Returns parent key, neighbour key, u, the
+    new vector (same column name) and the label.
     """
+    from lendscope.functions import unit_hash
     from lendscope.operators.neighbours import exact_knn
 
-    complete = df.na.drop(how="any", subset=features)
+    vec = F.col(vector).cast("array<double>")
+    complete = df.select(F.col(key), F.col(label), vec.alias(vector)).filter(
+        F.col(vector).isNotNull() & F.forall(F.col(vector), lambda x: x.isNotNull())
+    )
     counts = {r[label]: r["n"] for r in complete.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     m = int(counts.get(minority_label, 0))
     big_m = sum(int(v) for kk, v in counts.items() if kk != minority_label)
     n_new = max(0, int(math.floor(target_ratio * big_m + 1e-9)) - m)
-    schema_cols = [
+    minority = complete.filter(F.col(label) == F.lit(minority_label)).select(key, vector).checkpoint(eager=True)
+    empty = df.sparkSession.range(0).select(
         F.lit(None).cast("bigint").alias("parent_row_id"),
         F.lit(None).cast("bigint").alias("neighbour_row_id"),
         F.lit(None).cast("double").alias("u"),
-        *[F.lit(None).cast("double").alias(f) for f in features],
+        F.lit(None).cast("array<double>").alias(vector),
         F.lit(None).cast("int").alias(label),
-    ]
-    minority = complete.filter(F.col(label) == F.lit(minority_label)).select(key, *features)
+    )
     if n_new == 0 or m < 2:
-        return df.sparkSession.range(0).select(*schema_cols)
-    nbrs = exact_knn(minority, minority, key, key, features, k, exclude_self=True)
+        return empty
+    nbrs = exact_knn(minority, minority, key, key, vector, k, exclude_self=True)
     nbr_lists = nbrs.groupBy("q_key").agg(
         F.array_sort(F.collect_list(F.struct(F.col("rank"), F.col("r_key")))).alias("nbrs")
     )
@@ -148,17 +153,42 @@ def smote(
     parents = ranked.withColumn("_copies", F.lit(base) + F.when(F.col("_rn") <= F.lit(extra), F.lit(1)).otherwise(F.lit(0)))
     parents = parents.filter(F.col("_copies") > 0).join(nbr_lists, parents[key] == nbr_lists["q_key"])
     draws = parents.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_copies") - F.lit(1))))
-    from lendscope.functions import unit_hash
-
     pick = F.floor(unit_hash(F.col(key), F.col("_i"), F.lit("nbr"), seed=seed) * F.size("nbrs")).cast("int")
     u = unit_hash(F.col(key), F.col("_i"), F.lit("u"), seed=seed)
     chosen = draws.withColumn("_nb", F.element_at("nbrs", pick + F.lit(1))["r_key"]).withColumn("u", u)
-    other = minority.select(F.col(key).alias("_nb"), *[F.col(f).alias(f"_b_{f}") for f in features])
+    other = minority.select(F.col(key).alias("_nb"), F.col(vector).alias("_b"))
     joined = chosen.join(other, "_nb")
+    new_vec = F.zip_with(F.col(vector), F.col("_b"), lambda a, b: a + F.col("u") * (b - a))
     return joined.select(
         F.col(key).cast("bigint").alias("parent_row_id"),
         F.col("_nb").cast("bigint").alias("neighbour_row_id"),
         F.col("u"),
-        *[(F.col(f) + F.col("u") * (F.col(f"_b_{f}") - F.col(f))).alias(f) for f in features],
+        new_vec.alias(vector),
         F.lit(minority_label).cast("int").alias(label),
     )
+
+
+def smote(
+    df: DataFrame,
+    key: str,
+    label: str,
+    features: list[str],
+    target_ratio: float = 0.25,
+    k: int = 5,
+    seed: int = 42,
+    minority_label: int = 1,
+) -> DataFrame:
+    """``smote_vectors`` on named feature columns; output has one column per feature.
+
+    Features are packed into one array column for the work (distances, neighbour
+    choice, interpolation) and unpacked only at the end.
+    """
+    packed = df.select(key, label, F.array(*[F.col(f).cast("double") for f in features]).alias("_v"))
+    out = smote_vectors(packed, key, label, "_v", target_ratio, k, seed, minority_label)
+    return out.select(
+        "parent_row_id",
+        "neighbour_row_id",
+        "u",
+        *[F.col("_v").getItem(i).alias(f) for i, f in enumerate(features)],
+        F.col(label).cast("int").alias(label),
+    )

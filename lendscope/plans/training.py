@@ -60,23 +60,21 @@ def _probability(df: DataFrame) -> DataFrame:
 def _rebalance(features: DataFrame, seed: int = 42) -> DataFrame:
     """SMOTE the default class up to 0.25 of the others, then undersample the others to 0.75.
 
-    Works on preprocessed training rows (``features`` vector, ``label``, key).
+    Works on preprocessed training rows (``features`` vector, ``label``, key), with
+    the features kept as one packed array throughout.
     """
-    first = features.select("SK_ID_CURR", "label", vector_to_array("features").alias("a")).first()
-    d = len(first["a"]) if first else 0
-    cols = [f"f{i}" for i in range(d)]
-    wide = features.select(
-        "SK_ID_CURR", F.col("label").cast("int").alias("label"), *[vector_to_array("features")[i].alias(c) for i, c in enumerate(cols)]
+    packed = features.select(
+        "SK_ID_CURR", F.col("label").cast("int").alias("label"), vector_to_array("features").alias("v")
     )
-    synthetic = S.smote(wide, "SK_ID_CURR", "label", cols, 0.25, 5, seed)
+    synthetic = S.smote_vectors(packed, "SK_ID_CURR", "label", "v", 0.25, 5, seed)
     # Synthetic rows get fresh negative keys so that undersampling and joins stay keyed.
     synthetic = with_row_number(synthetic, ["parent_row_id", "neighbour_row_id", "u"], "_n").select(
-        (-F.col("_n")).alias("SK_ID_CURR"), F.col("label"), *cols
+        (-F.col("_n")).alias("SK_ID_CURR"), F.col("label"), F.col("v")
     )
-    grown = wide.unionByName(synthetic).checkpoint(eager=True)
+    grown = packed.unionByName(synthetic).checkpoint(eager=True)
     balanced = S.random_undersample(grown, "SK_ID_CURR", "label", 0.75, seed)
     return balanced.select(
-        "SK_ID_CURR", F.col("label").cast("double").alias("label"), array_to_vector(F.array(*cols)).alias("features")
+        "SK_ID_CURR", F.col("label").cast("double").alias("label"), array_to_vector(F.col("v")).alias("features")
     )
 
 
