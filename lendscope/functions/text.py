@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a text (Java regex with Unicode classes).
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# White space at either end of a text: Unicode white space plus the four
+# information separators U+001C..U+001F, the characters Python's str.strip removes.
+_OUTER_WS = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
 
 def full_match(c: Column, pattern: str) -> Column:
