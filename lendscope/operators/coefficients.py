@@ -32,6 +32,15 @@ def coefficient_weights(coefficients: DataFrame, model: str) -> dict[str, float]
     return {r["feature"]: float(r["weight"]) for r in _collect_bounded(agg, f"model {model}")}
 
 
+def all_coefficient_weights(coefficients: DataFrame) -> dict[str, dict[str, float]]:
+    """{model: {feature: weight}} of every fixed model, in one bounded collect."""
+    agg = coefficients.groupBy("model", "feature").agg(F.first("weight").alias("weight"))
+    out: dict[str, dict[str, float]] = {}
+    for r in _collect_bounded(agg, "model coefficients"):
+        out.setdefault(r["model"], {})[r["feature"]] = float(r["weight"])
+    return out
+
+
 def scorecard_points(scorecard: DataFrame) -> dict[str, float]:
     """{bin name: total points}; a name repeated in the scorecard counts once per row."""
     agg = scorecard.groupBy("feature_name").agg(F.sum("score_final").alias("points"))

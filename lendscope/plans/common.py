@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.coefficients import MAX_LOOKUP_ENTRIES, coefficient_weights, scorecard_points
+from lendscope.operators.coefficients import MAX_LOOKUP_ENTRIES, all_coefficient_weights, scorecard_points
 from lendscope.session import fresh_path
 from lendscope.sources import read_table
 
@@ -45,12 +45,12 @@ def load_states(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def load_scoring_inputs(spark: SparkSession, data_dir: str, with_states: bool = False) -> ScoringInputs:
-    coeffs = read_table(spark, data_dir, "model_coefficients")
+    models = all_coefficient_weights(read_table(spark, data_dir, "model_coefficients"))
     return ScoringInputs(
-        segment_weights=coefficient_weights(coeffs, "customer_segment"),
-        pd_v1_weights=coefficient_weights(coeffs, "pd_v1"),
-        pd_v2_weights=coefficient_weights(coeffs, "pd_v2"),
-        ead_weights=coefficient_weights(coeffs, "ead"),
+        segment_weights=models.get("customer_segment", {}),
+        pd_v1_weights=models.get("pd_v1", {}),
+        pd_v2_weights=models.get("pd_v2", {}),
+        ead_weights=models.get("ead", {}),
         points=scorecard_points(read_table(spark, data_dir, "scorecard")),
         state_names=load_states(spark, data_dir) if with_states else [],
     )
