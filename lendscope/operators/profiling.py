@@ -247,7 +247,8 @@ def pairwise_class_bins(df: DataFrame, columns: list[str], label: str, bins: int
             binned[c] = F.when(x.isNotNull(), F.lit(0))
         else:
             b = F.floor(F.lit(float(bins)) * (x - F.lit(float(lo))) / F.lit(float(hi - lo))).cast("int")
-            binned[c] = F.least(b, F.lit(bins - 1))
+            # The maximum falls in the last bin; least() would turn a null into that bin.
+            binned[c] = F.when(b > F.lit(bins - 1), F.lit(bins - 1)).otherwise(b)
     pairs = []
     for i, cx in enumerate(columns):
         for cy in columns[i + 1:]:
