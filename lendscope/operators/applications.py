@@ -85,7 +85,7 @@ def _trimmed(name: str) -> str:
     return f"_trimmed_{name}"
 
 
-def field_error(name: str, semantics: str = "reference", trimmed: bool = False) -> Column:
+def field_error(name: str, semantics: str = "served", trimmed: bool = False) -> Column:
     """The reason code of one request field, or null when it passes.
 
     Codes, the first that applies: null, blank, too_long, format, choice, integer, range.
@@ -118,13 +118,13 @@ def field_error(name: str, semantics: str = "reference", trimmed: bool = False)
     return expr
 
 
-def validation_errors(semantics: str = "reference", trimmed: bool = False) -> Column:
+def validation_errors(semantics: str = "served", trimmed: bool = False) -> Column:
     """``array<string>`` of 'field:code' for every failing request field, in request order."""
     items = [F.concat(F.lit(n + ":"), field_error(n, semantics, trimmed)) for n, _ in REQUEST_FIELDS]
     return F.array_compact(F.array(*items))
 
 
-def validate(df: DataFrame, semantics: str = "reference") -> DataFrame:
+def validate(df: DataFrame, semantics: str = "served") -> DataFrame:
     """Add ``errors`` (every failing field with its code) and ``valid`` (no errors).
 
     Outer white space is stripped once per text field in a projection of its own

@@ -5,7 +5,7 @@ assessment is one narrow projection: no shuffle, no Python UDF. Fixed models
 arrive as coefficient dictionaries (see ``coefficients``); each measure falls
 back on its own, as the served application did.
 
-``semantics='reference'`` reproduces the formulas as the application serves them;
+``semantics='served'`` reproduces the formulas as the application serves them;
 ``'corrected'`` follows their documented intent (class-1 probabilities, LGD as a
 share, expected loss as PD x LGD x EAD, nulls instead of silent zeros).
 """
@@ -32,7 +32,7 @@ def _indicator(cond: Column) -> Column:
 # ---------------------------------------------------------------- segment model
 
 
-def segment_features(semantics: str = "reference") -> dict[str, Column]:
+def segment_features(semantics: str = "served") -> dict[str, Column]:
     """The twelve segment-model features, in model order."""
     graduate_text = "NONGRADUATE" if semantics == "corrected" else "GRADUATE"
     return {
@@ -55,7 +55,7 @@ def segment_features(semantics: str = "reference") -> dict[str, Column]:
 SEGMENT_REQUIRED = ["dependents", "annual_income", "loan_amount_required", "loan_tenure"]
 
 
-def with_segment_eligibility(df: DataFrame, weights: dict[str, float], semantics: str = "reference") -> DataFrame:
+def with_segment_eligibility(df: DataFrame, weights: dict[str, float], semantics: str = "served") -> DataFrame:
     """Add ``segment_score`` (linear predictor), ``customer_eligibility_flag``, ``segment_fell_back``."""
     fell_back = F.lit(False)
     for name in SEGMENT_REQUIRED:
@@ -97,7 +97,7 @@ def delinquency_features(as_of: Column) -> dict[str, Column]:
     }
 
 
-def with_pd_v1(df: DataFrame, weights: dict[str, float], as_of: Column, semantics: str = "reference") -> DataFrame:
+def with_pd_v1(df: DataFrame, weights: dict[str, float], as_of: Column, semantics: str = "served") -> DataFrame:
     """Add ``probability_of_default_score_v1``, ``_flag_v1`` and ``pd_v1_fell_back``.
 
     As served, the score is the class-0 probability 1 / (1 + exp(z)); corrected
@@ -139,7 +139,7 @@ def _bin_model_probability(weights: dict[str, float]) -> Column:
     return r2(sigmoid(z))
 
 
-def with_pd_v2(df: DataFrame, weights: dict[str, float], semantics: str = "reference") -> DataFrame:
+def with_pd_v2(df: DataFrame, weights: dict[str, float], semantics: str = "served") -> DataFrame:
     """Add ``probability_of_default_score_v2``, ``_flag_v2`` and ``pd_v2_fell_back`` (needs ``bins``)."""
     fb = F.col("bins_fell_back")
     score = _bin_model_probability(weights)
@@ -155,7 +155,7 @@ def with_pd_v2(df: DataFrame, weights: dict[str, float], semantics: str = "refer
     )
 
 
-def with_exposure_at_default(df: DataFrame, weights: dict[str, float], semantics: str = "reference") -> DataFrame:
+def with_exposure_at_default(df: DataFrame, weights: dict[str, float], semantics: str = "served") -> DataFrame:
     """Add ``exposure_at_default`` (a factor in [0, 1]) and ``ead_fell_back`` (needs ``bins``).
 
     Corrected mode also adds ``ead_amount`` = factor x requested amount.
@@ -186,7 +186,7 @@ LGD_REQUIRED = [
 ]
 
 
-def with_loss_given_default(df: DataFrame, semantics: str = "reference") -> DataFrame:
+def with_loss_given_default(df: DataFrame, semantics: str = "served") -> DataFrame:
     """Add ``loss_given_default_recovery_rate``, ``loss_given_default`` and ``lgd_fell_back``.
 
     rate = existing_loans_amount / (installment x tenure) x 100. As written, LGD is
@@ -224,7 +224,7 @@ def with_loss_given_default(df: DataFrame, semantics: str = "reference") -> Data
 EL_THRESHOLD = 0.5
 
 
-def with_expected_loss(df: DataFrame, semantics: str = "reference") -> DataFrame:
+def with_expected_loss(df: DataFrame, semantics: str = "served") -> DataFrame:
     """Add ``expected_loss_v1`` and ``expected_loss_v2``.
 
     As written: r2(LGD) when the PD flag is set, else 0; null when LGD is null.
@@ -245,7 +245,7 @@ def with_expected_loss(df: DataFrame, semantics: str = "reference") -> DataFrame
     return df.withColumns({"expected_loss_v1": el1, "expected_loss_v2": el2})
 
 
-def with_loan_eligibility(df: DataFrame, semantics: str = "reference") -> DataFrame:
+def with_loan_eligibility(df: DataFrame, semantics: str = "served") -> DataFrame:
     """Add ``loan_eligibility_flag``.
 
     As written, a high expected loss (either figure above 0.5) makes the loan
@@ -281,7 +281,7 @@ def with_assessment(
     ead_weights: dict[str, float],
     points: dict[str, float],
     as_of: Column,
-    semantics: str = "reference",
+    semantics: str = "served",
 ) -> DataFrame:
     """All measures of an application, each falling back on its own, plus ``errors``."""
     from lendscope.operators.scorecard import with_credit_score, with_scorecard_bins

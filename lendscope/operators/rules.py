@@ -85,7 +85,7 @@ def min_qualification_runs() -> Column:
     return _given(F.col("mobile"))
 
 
-def min_qualification_signals(semantics: str = "reference") -> Column:
+def min_qualification_signals(semantics: str = "served") -> Column:
     mobile_rule = MOBILE_RULE_CORRECTED if semantics == "corrected" else MOBILE_RULE
     ok = _true(full_match(F.col("pan"), PAN_RULE)) & _true(full_match(F.col("mobile"), mobile_rule))
     values = {f: F.lit(False) for f in MIN_QUALIFICATION_FLAGS}
@@ -124,7 +124,7 @@ def location_runs() -> Column:
     return _given(F.col("pincode"))
 
 
-def location_signals(state_names: list[str], semantics: str = "reference") -> Column:
+def location_signals(state_names: list[str], semantics: str = "served") -> Column:
     """State check against the accepted state list, upper-cased on both sides; no trimming."""
     upper_states = sorted({s.upper() for s in state_names})
     state = F.col("state")
@@ -150,7 +150,7 @@ def bureau_signals(min_score: float = BUREAU_MIN_SCORE) -> Column:
     return F.struct(*[v.alias(k) for k, v in values.items()])
 
 
-def with_rule_signals(df: DataFrame, state_names: list[str], semantics: str = "reference") -> DataFrame:
+def with_rule_signals(df: DataFrame, state_names: list[str], semantics: str = "served") -> DataFrame:
     """Add one struct column per stage; gated stages are NULL when they do not run."""
     cols = {
         "min_qualification": F.when(min_qualification_runs(), min_qualification_signals(semantics)),
@@ -183,7 +183,7 @@ def _failed(stage: str, flag: str) -> Column:
     return F.col(stage).isNotNull() & F.col(stage)[flag].eqNullSafe(False)
 
 
-def warning_status(semantics: str = "reference") -> Column:
+def warning_status(semantics: str = "served") -> Column:
     """First match wins: 'Upcoming Default', then 'Defaulted', else 'Credit Worthy'.
 
     Needs the rule signals and the measures. As written, any non-zero (or

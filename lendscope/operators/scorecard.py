@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.coefficients import sum_over_names
 
-# Inputs whose absence makes the bin derivation fall back (reference behaviour).
+# Inputs whose absence makes the bin derivation fall back (as served).
 BIN_INPUTS = [
     "loan_tenure",
     "employment_length",
@@ -62,7 +62,7 @@ def _between(c: Column, lo: float, hi: float) -> Column:
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
-def bin_predicates(semantics: str = "reference") -> list[tuple[str, Column]]:
+def bin_predicates(semantics: str = "served") -> list[tuple[str, Column]]:
     """Ordered (bin name, predicate) pairs of every bin that can be active."""
     grade = F.col("grade")
     tenure = F.col("loan_tenure")
@@ -113,7 +113,7 @@ def bin_predicates(semantics: str = "reference") -> list[tuple[str, Column]]:
     return bins
 
 
-def bins_fell_back(semantics: str = "reference") -> Column:
+def bins_fell_back(semantics: str = "served") -> Column:
     """True when a bin input is missing, which makes the served bin code fail."""
     if semantics == "corrected":
         return F.lit(False)
@@ -123,7 +123,7 @@ def bins_fell_back(semantics: str = "reference") -> Column:
     return missing
 
 
-def active_bins(semantics: str = "reference") -> Column:
+def active_bins(semantics: str = "served") -> Column:
     """``array<string>`` of active bin names in bin order; empty on fallback."""
     names = F.array_compact(
         F.array(*[F.when(F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in bin_predicates(semantics)])
@@ -131,7 +131,7 @@ def active_bins(semantics: str = "reference") -> Column:
     return F.when(bins_fell_back(semantics), F.array().cast("array<string>")).otherwise(names)
 
 
-def with_scorecard_bins(df: DataFrame, semantics: str = "reference") -> DataFrame:
+def with_scorecard_bins(df: DataFrame, semantics: str = "served") -> DataFrame:
     """Add ``bins`` and ``bins_fell_back``."""
     return df.withColumns({"bins": active_bins(semantics), "bins_fell_back": bins_fell_back(semantics)})
 

@@ -45,7 +45,7 @@ def _validated(spark: SparkSession, data_dir: str, semantics: str) -> DataFrame:
     return one_per_application(validate(read_applications(spark, data_dir), semantics))
 
 
-def validate_applications(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def validate_applications(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     """Valid/rejected split with every failing field and its reason code.
 
     One write, partitioned by ``valid``: ``valid=true`` is the table of valid
@@ -56,14 +56,14 @@ def validate_applications(spark: SparkSession, data_dir: str, semantics: str = "
     return out.select(KEY, F.col("valid").cast("boolean").alias("valid"), "errors")
 
 
-def reject_reason_report(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def reject_reason_report(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     """Rejected applications per failing field and reason code."""
     validated = _validated(spark, data_dir, semantics).select(KEY, "errors")
     return reject_reasons(validated).select("field", "code", "applications")
 
 
 def assess_applications(
-    spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "reference"
+    spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "served"
 ) -> DataFrame:
     """Score every valid application with all risk measures and store the assessments."""
     inputs = load_scoring_inputs(spark, data_dir)
@@ -98,12 +98,12 @@ def delinquency_feature_table(spark: SparkSession, data_dir: str, as_of: str | N
     return _distinct(read_applications(spark, data_dir).withColumns(feats), list(feats))
 
 
-def scorecard_bins(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def scorecard_bins(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     apps = with_scorecard_bins(read_applications(spark, data_dir), semantics)
     return _distinct(apps.withColumnRenamed("bins_fell_back", "fell_back"), ["bins", "fell_back"])
 
 
-def segment_eligibility(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def segment_eligibility(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     inputs = load_scoring_inputs(spark, data_dir)
     apps = with_segment_eligibility(read_applications(spark, data_dir), inputs.segment_weights, semantics)
     return _distinct(
@@ -112,7 +112,7 @@ def segment_eligibility(spark: SparkSession, data_dir: str, semantics: str = "re
     )
 
 
-def pd_v1(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "reference") -> DataFrame:
+def pd_v1(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "served") -> DataFrame:
     inputs = load_scoring_inputs(spark, data_dir)
     apps = with_pd_v1(read_applications(spark, data_dir), inputs.pd_v1_weights, run_date(spark, as_of), semantics)
     return _distinct(
@@ -121,7 +121,7 @@ def pd_v1(spark: SparkSession, data_dir: str, as_of: str | None = None, semantic
     )
 
 
-def pd_v2(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def pd_v2(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     inputs = load_scoring_inputs(spark, data_dir)
     apps = with_pd_v2(with_scorecard_bins(read_applications(spark, data_dir), semantics), inputs.pd_v2_weights, semantics)
     return _distinct(
@@ -130,13 +130,13 @@ def pd_v2(spark: SparkSession, data_dir: str, semantics: str = "reference") -> D
     )
 
 
-def credit_score(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def credit_score(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     inputs = load_scoring_inputs(spark, data_dir)
     apps = with_credit_score(with_scorecard_bins(read_applications(spark, data_dir), semantics), inputs.points)
     return _distinct(apps.withColumnRenamed("credit_score_fell_back", "fell_back"), ["credit_score", "fell_back"])
 
 
-def loss_given_default(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def loss_given_default(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     apps = with_loss_given_default(read_applications(spark, data_dir), semantics)
     return _distinct(
         apps.withColumnRenamed("lgd_fell_back", "fell_back"),
@@ -144,7 +144,7 @@ def loss_given_default(spark: SparkSession, data_dir: str, semantics: str = "ref
     )
 
 
-def exposure_at_default(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def exposure_at_default(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     inputs = load_scoring_inputs(spark, data_dir)
     apps = with_exposure_at_default(
         with_scorecard_bins(read_applications(spark, data_dir), semantics), inputs.ead_weights, semantics
@@ -163,11 +163,11 @@ def _loss_frame(spark: SparkSession, data_dir: str, as_of: str | None, semantics
     return with_expected_loss(apps, semantics)
 
 
-def expected_loss(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "reference") -> DataFrame:
+def expected_loss(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "served") -> DataFrame:
     return _distinct(_loss_frame(spark, data_dir, as_of, semantics), ["expected_loss_v1", "expected_loss_v2"])
 
 
-def loan_eligibility(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "reference") -> DataFrame:
+def loan_eligibility(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "served") -> DataFrame:
     apps = with_loan_eligibility(_loss_frame(spark, data_dir, as_of, semantics), semantics)
     return _distinct(apps, ["loan_eligibility_flag"])
 
@@ -180,7 +180,7 @@ def _stage(df: DataFrame, stage_col, flags: list[str]) -> DataFrame:
     return df.select(KEY, stage_col.alias("_stage")).select(KEY, *[F.col("_stage")[f].alias(f) for f in flags])
 
 
-def min_qualification_rule(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def min_qualification_rule(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     apps = read_applications(spark, data_dir).filter(R.min_qualification_runs())
     return one_per_application(_stage(apps, R.min_qualification_signals(semantics), R.MIN_QUALIFICATION_FLAGS))
 
@@ -195,19 +195,19 @@ def intent_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_application(_stage(apps, R.intent_signals(), R.INTENT_FLAGS))
 
 
-def location_rule(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def location_rule(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     inputs = load_scoring_inputs(spark, data_dir, with_states=True)
     apps = read_applications(spark, data_dir).filter(R.location_runs())
     return one_per_application(_stage(apps, R.location_signals(inputs.state_names, semantics), R.LOCATION_FLAGS))
 
 
-def bureau_rule(spark: SparkSession, data_dir: str, semantics: str = "reference") -> DataFrame:
+def bureau_rule(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     inputs = load_scoring_inputs(spark, data_dir)
     apps = with_credit_score(with_scorecard_bins(read_applications(spark, data_dir), semantics), inputs.points)
     return one_per_application(_stage(apps, R.bureau_signals(), R.BUREAU_FLAGS))
 
 
-def early_warning(apps: DataFrame, inputs, as_of, semantics: str = "reference") -> DataFrame:
+def early_warning(apps: DataFrame, inputs, as_of, semantics: str = "served") -> DataFrame:
     """The form path: grade from existing loans, all measures, rule signals and status."""
     graded = apps.withColumn("grade", R.loan_grade())
     scored = with_assessment(
@@ -224,7 +224,7 @@ def early_warning(apps: DataFrame, inputs, as_of, semantics: str = "reference")
     return signals.withColumn("status", R.warning_status(semantics))
 
 
-def warning_status(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "reference") -> DataFrame:
+def warning_status(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "served") -> DataFrame:
     """One early-warning status per application."""
     inputs = load_scoring_inputs(spark, data_dir, with_states=True)
     decided = early_warning(read_applications(spark, data_dir), inputs, run_date(spark, as_of), semantics)

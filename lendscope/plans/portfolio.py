@@ -29,7 +29,7 @@ def listing_search(spark: SparkSession, data_dir: str, column: str = "pan", text
     return P.listing_search(decision_listing(spark, data_dir), column, text)
 
 
-def new_decisions(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "reference") -> DataFrame:
+def new_decisions(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "served") -> DataFrame:
     """Early-warning decisions for every valid application, shaped like the decision log."""
     inputs = load_scoring_inputs(spark, data_dir, with_states=True)
     apps = validate(read_applications(spark, data_dir), semantics).filter(F.col("valid")).drop("errors", "valid")
