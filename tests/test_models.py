@@ -155,3 +155,10 @@ def test_logistic_regression_matches_newton(spark):
         hess = x.T @ (x * (p * (1 - p))[:, None]) + reg
         w -= np.linalg.solve(hess, grad)
     assert np.allclose([model.intercept, *model.coefficients.toArray()], w, atol=1e-4)
+
+
+def test_scoring_rejects_unknown_model_before_reading(spark):
+    from lendscope.plans.training import home_loan_scoring
+
+    with pytest.raises(ValueError):
+        home_loan_scoring(spark, "/nonexistent/folder", "LGBM")

@@ -116,3 +116,10 @@ def test_smote_rows(spark, labelled):
     again = S.smote(labelled.repartition(7), "id", "y", feats, 0.25, 5, seed=1).toPandas()
     key = ["parent_row_id", "neighbour_row_id", "u"]
     assert sorted(map(tuple, out[key].to_numpy())) == sorted(map(tuple, again[key].to_numpy()))
+
+
+def test_stratified_hash_folds_balance_classes(labelled):
+    out = S.hash_folds(labelled, "id", 5, seed=3, label="y").toPandas()
+    for _, g in out.groupby("y"):
+        sizes = g.groupby("fold").size()
+        assert sizes.max() - sizes.min() <= 1 and len(sizes) == 5
