@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.tables import materialise, words
 
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÂÄÇÈÉÊËÍÑÓÖÜÚ"
 
 
@@ -58,12 +58,12 @@ def train_quality(labelled: DataFrame, text: str = "text", metadata: tuple[str,
     from pyspark.ml.functions import array_to_vector
 
     rows = _features(labelled, text, list(metadata)).select("_words", array_to_vector("_shape").alias("_shape"), F.col(f"`{label}`").cast("double").alias("_label"))
-    stages = PipelineModel([HashingTF(inputCol="_words", outputCol="_counts", numFeatures=buckets), Normalizer(inputCol="_counts", outputCol="_unit"), VectorAssembler(inputCols=["_unit", "_shape"], outputCol="_features")])
+    stages = PipelineModel([HashingTF(inputCol="_words", outputCol="_counts", numFeatures=buckets), Normalizer(inputCol="_counts", outputCol="_unit"), VectorSizeHint(inputCol="_shape", size=8 + 2 * len(metadata)), VectorAssembler(inputCols=["_unit", "_shape"], outputCol="_features")])
     rows = materialise(stages.transform(rows).select("_features", "_label"), "training_rows")
     counts = {row["_label"]: row["count"] for row in rows.groupBy("_label").count().collect()}
     if len(counts) < 2:
         return float(next(iter(counts), 0.5))
-    machine = FMClassifier(featuresCol="_features", labelCol="_label", probabilityCol="_probability", predictionCol="_predicted", rawPredictionCol="_raw", factorSize=factors, maxIter=150, stepSize=0.1, regParam=1e-5, seed=seed)
+    machine = FMClassifier(featuresCol="_features", labelCol="_label", probabilityCol="_probability", predictionCol="_predicted", rawPredictionCol="_raw", factorSize=factors, maxIter=60, stepSize=0.1, regParam=1e-5, seed=seed)
     return PipelineModel([*stages.stages, machine.fit(rows)])
 
 
