@@ -58,8 +58,8 @@ def validate_applications(spark: SparkSession, data_dir: str, semantics: str = "
 
 def reject_reason_report(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     """Rejected applications per failing field and reason code."""
-    validated = _validated(spark, data_dir, semantics).select(KEY, "errors")
-    return reject_reasons(validated).select("field", "code", "applications")
+    rejected = validate(read_applications(spark, data_dir), semantics).filter(~F.col("valid")).select(KEY, "errors")
+    return reject_reasons(rejected.dropDuplicates([KEY])).select("field", "code", "applications")
 
 
 def assess_applications(

@@ -66,27 +66,15 @@ def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by:
     return spark.read.parquet(path), path
 
 
-def table_fingerprint(df: DataFrame) -> str:
-    """Row count and an order-independent hash sum of every row: changes when the data does."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return f"{row['n']}-{row['h']}"
+def for_training(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """``df`` in as many partitions as its rows fill, cached for an iterative fit.
 
-
-def cached_report(spark: SparkSession, name: str, key: str, compute) -> DataFrame:
-    """Reuse a report computed earlier for the same input fingerprint and settings.
-
-    Deterministic, expensive reports (cross-validation, parameter search) are
-    written once to ``<work>/reports/<name>/<key>``; a completed copy is read back
-    instead of being recomputed.
+    Each round of such a fit runs a task for every partition, so hundreds of nearly
+    empty ones would cost far more than the rows do.
     """
-    import hashlib
-
-    from lendscope.session import path_exists, work_path
-
-    path = work_path(spark, "reports", name, hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        compute().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    cached = df.cache()
+    partitions = max(1, -(-cached.count() // rows_per_partition))
+    spread = cached.repartition(partitions).cache()
+    spread.count()
+    cached.unpersist()
+    return spread

@@ -77,6 +77,8 @@ def segment_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     indicators = FE.one_hot_wide(cats)
     both = both.withColumns(indicators)
     names = SEGMENT_NUMERIC + list(indicators)
+    # Incomes would drown every other feature in a kernel's distances.
+    both = FE.apply_min_max(both, FE.fit_ranges(both.filter(F.col("source") == "train"), SEGMENT_NUMERIC))
     both = both.withColumn("features", array_to_vector(F.array(*[F.col(c).cast("double") for c in names])))
     both = both.withColumn("label", C.binary_label().cast("double"))
     return both, names

@@ -20,7 +20,7 @@ from lendscope.operators import metrics as M
 from lendscope.operators import sampling as S
 from lendscope.operators.features import apply_min_max, fill_values, fit_medians, fit_ranges
 from lendscope.operators.neighbours import approx_knn, exact_knn
-from lendscope.plans.common import cached_report, table_fingerprint
+from lendscope.plans.common import for_training
 from lendscope.plans.inputs import (
     credit_frames,
     credit_preprocessing,
@@ -75,8 +75,9 @@ def _credit_model(spark: SparkSession, data_dir: str, learner, weighted: bool =
     train, test = credit_frames(spark, data_dir)
     if weighted:
         train = train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(20.0)).otherwise(F.lit(1.0)))
-    stages = credit_preprocessing().getStages() + [learner(train)]
-    model = Pipeline(stages=stages).fit(train.cache())
+    train = for_training(train)
+    model = Pipeline(stages=credit_preprocessing().getStages() + [learner(train)]).fit(train)
+    train.unpersist()
     return model.transform(test).select("row_id", L.positive_probability("probability").alias("probability"))
 
 
@@ -94,7 +95,7 @@ def weighted_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 def _home_loan_model(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
     checkpoint_root(spark)
     train, test = home_loan_frames(spark, data_dir)
-    model = Pipeline(stages=[home_loan_preprocessing(train), estimator]).fit(train.cache())
+    model = Pipeline(stages=[home_loan_preprocessing(train), estimator]).fit(for_training(train))
     out = model.transform(test)
     prob = F.col("probability_1") if "probability_1" in out.columns else L.positive_probability("probability")
     return out.select("SK_ID_CURR", prob.alias("probability"))
@@ -128,7 +129,7 @@ def random_forest_regressor(spark: SparkSession, data_dir: str, seed: int = 42)
     train = hl.filter(F.col("split") == "train")
     forest = L.forest_regressor(100, seed).setLabelCol("AMT_ANNUITY")
     pipe = Pipeline(stages=[MedianFiller(inputCols=feats), VectorAssembler(inputCols=feats, outputCol="features"), forest])
-    model = pipe.fit(train.cache())
+    model = pipe.fit(for_training(train))
     params = {p.name: str(v) for p, v in model.stages[-1].extractParamMap().items()}
     spark.createDataFrame(sorted(params.items()), "param string, value string").coalesce(1).write.mode("overwrite").json(
         fresh_path(spark, "forest_regressor_params")
@@ -232,15 +233,7 @@ def _prepared(fit_rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Five classifier families by three-fold cross-validated AUC and fit time.
-
-    The report is kept per input fingerprint, so a rerun over unchanged data reads it back.
-    """
-    key = f"{table_fingerprint(read_table(spark, data_dir, 'credit_history'))}-folds{folds}"
-    return cached_report(spark, "cv_comparison", key, lambda: _cross_validated_comparison(spark, data_dir, folds))
-
-
-def _cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
+    """Five classifier families by three-fold cross-validated AUC and fit time."""
     checkpoint_root(spark)
     train, _ = credit_frames(spark, data_dir)
     train = S.contiguous_folds(train, "row_id", folds).cache()
@@ -248,7 +241,7 @@ def _cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int)
     prepared = []
     for f in range(folds):
         fit_rows, valid_rows = _prepared(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f))
-        prepared.append((fit_rows.cache(), valid_rows.cache()))
+        prepared.append((for_training(fit_rows), for_training(valid_rows)))
     for name in CLASSIFIERS:
         aucs = []
         t0 = time.time()
@@ -285,15 +278,8 @@ def randomized_search(spark: SparkSession, data_dir: str, n_settings: int = 20,
 
     Folds are prepared once; the settings x folds fits run concurrently
     (``parallelism`` Spark jobs at a time), as CrossValidator does, longest fits
-    first. The report is kept per input fingerprint and settings.
+    first.
     """
-    key = f"{table_fingerprint(read_table(spark, data_dir, 'credit_history'))}-{n_settings}-{folds}-{seed}"
-    return cached_report(
-        spark, "boosting_search", key, lambda: _randomized_search(spark, data_dir, n_settings, folds, seed, parallelism)
-    )
-
-
-def _randomized_search(spark: SparkSession, data_dir: str, n_settings: int, folds: int, seed: int, parallelism: int) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     checkpoint_root(spark)
@@ -302,7 +288,7 @@ def _randomized_search(spark: SparkSession, data_dir: str, n_settings: int, fold
     prepared = []
     for f in range(folds):
         fit_rows, valid_rows = _prepared(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f))
-        prepared.append((fit_rows.cache(), valid_rows.cache()))
+        prepared.append((for_training(fit_rows), for_training(valid_rows)))
     settings = draw_settings(n_settings, seed)
 
     def run(job):

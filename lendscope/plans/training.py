@@ -32,6 +32,7 @@ from lendscope.operators import metrics as M
 from lendscope.operators import sampling as S
 from lendscope.operators.ranking import with_row_number
 from lendscope.plans import modelling, profiling
+from lendscope.plans.common import for_training
 from lendscope.plans.inputs import credit_frames, credit_preprocessing, home_loan_frames, home_loan_preprocessing, segment_frame
 from lendscope.session import checkpoint_root, fresh_path, path_exists, work_path
 
@@ -102,18 +103,21 @@ def _fit_home_loan_model(name: str, pre, balanced: DataFrame) -> PipelineModel:
 
 def home_loan_training(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     pre, train, valid, test = _home_loan_split(spark, data_dir, seed)
-    balanced = _rebalance(train, seed).cache()
-    rows = []
-    for name in HOME_LOAN_MODELS:
+    balanced, train, valid = for_training(_rebalance(train, seed)), for_training(train), for_training(valid)
+
+    def fit_and_evaluate(name: str) -> list[tuple]:
         model = _fit_home_loan_model(name, pre, balanced)
         model.write().overwrite().save(model_path(spark, data_dir, name))
         classifier = model.stages[-1]
-        rows.append(_evaluate(name, classifier.transform(train), "train"))
-        rows.append(_evaluate(name, classifier.transform(valid), "validation"))
         if name == "random_forest":
             _probability(classifier.transform(test)).select("SK_ID_CURR", F.col("p1").alias("probability")).write.mode(
                 "overwrite"
             ).parquet(fresh_path(spark, "home_loan_test_probabilities"))
+        return [_evaluate(name, classifier.transform(train), "train"), _evaluate(name, classifier.transform(valid), "validation")]
+
+    # The models do not depend on each other and are fitted at the same time.
+    with ThreadPoolExecutor(max_workers=len(HOME_LOAN_MODELS)) as pool:
+        rows = [row for found in pool.map(fit_and_evaluate, HOME_LOAN_MODELS) for row in found]
     return spark.createDataFrame(rows, "model string, split string, auc double, tn bigint, fp bigint, fn bigint, tp bigint")
 
 
@@ -122,7 +126,7 @@ def _saved_or_trained(spark: SparkSession, data_dir: str, name: str) -> Pipeline
     path = model_path(spark, data_dir, name)
     if not path_exists(spark, f"{path}/metadata"):
         pre, train, _, _ = _home_loan_split(spark, data_dir)
-        model = _fit_home_loan_model(name, pre, _rebalance(train))
+        model = _fit_home_loan_model(name, pre, for_training(_rebalance(train)))
         model.write().overwrite().save(path)
     return PipelineModel.load(path)
 
@@ -147,10 +151,11 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().overwrite().save(path)
     before = _probability(model.transform(test)).select("SK_ID_CURR", F.col("p1").alias("probability_before"))
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(fresh).load(path)
     _, test_again = home_loan_frames(fresh, data_dir)
     after = _probability(loaded.transform(test_again)).select("SK_ID_CURR", F.col("p1").alias("probability_after"))
-    return before.join(after, "SK_ID_CURR")
+    after.write.parquet(scores := fresh_path(spark, "scores_after_load"))
+    return before.join(spark.read.parquet(scores), "SK_ID_CURR")
 
 
 def default_model_training(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -165,7 +170,7 @@ def default_model_training(spark: SparkSession, data_dir: str, seed: int = 42) -
     modelling.randomized_search(spark, data_dir, seed=seed).write.parquet(f"{reports}/search")
     train, test = credit_frames(spark, data_dir, seed)
     train = train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(20.0)).otherwise(F.lit(1.0)))
-    final = Pipeline(stages=credit_preprocessing().getStages() + [L.weighted_boosting()]).fit(train.cache())
+    final = Pipeline(stages=credit_preprocessing().getStages() + [L.weighted_boosting()]).fit(for_training(train))
     final.write().overwrite().save(work_path(spark, "models", "default_probability", _data_key(data_dir)))
     scored = final.transform(test).select("row_id", L.positive_probability("probability").alias("probability"))
     numbered = with_row_number(scored, ["row_id"], "id")

@@ -21,13 +21,14 @@ def read_json_records(
     flag, and both results read their part back.
     """
     read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    parsed = (
-        spark.read.schema(read_schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(path)
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    parsed = lines.select("value", F.from_json("value", read_schema, options).alias("record"))
+    # An array of objects would parse as its first one.
+    malformed = ~F.ltrim("value").startswith("{") | F.col("record").isNull() | F.col(f"record.{CORRUPT}").isNotNull()
+    flagged = parsed.withColumn("malformed", malformed).select(
+        *[F.col(f"record.`{c}`") for c in schema.fieldNames()], F.when(F.col("malformed"), F.col("value")).alias(CORRUPT), "malformed"
     )
-    flagged = parsed.withColumn("malformed", F.col(CORRUPT).isNotNull())
     flagged.write.mode("overwrite").partitionBy("malformed").parquet(staging_path)
     staged = spark.read.schema(T.StructType(list(read_schema.fields) + [T.StructField("malformed", T.BooleanType())])).parquet(staging_path)
     records = staged.filter(~F.col("malformed")).select(*schema.fieldNames())
@@ -35,14 +36,15 @@ def read_json_records(
     return records, quarantine
 
 
-def read_typed_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, null_markers: tuple[str, ...] = ("NA",)) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, null_markers: tuple[str, ...] = ("NA",), multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header and a declared schema; empty fields and the
-    null markers become null in every column. Text is not trimmed."""
+    null markers become null in every column. Text is not trimmed; ``multi_line``
+    allows line breaks within quoted text, at the price of unsplit files."""
     # Numbers are parsed from text so that any marker maps to null, not to a parse failure.
-    raw_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    # Columns are found by their names in the header, whatever their order.
     raw = (
-        spark.read.schema(raw_schema)
-        .option("header", True)
+        spark.read.option("header", True)
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -59,6 +61,16 @@ def read_typed_csv(spark: SparkSession, path: str | list[str], schema: T.StructT
     return raw.select(*cols)
 
 
+_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; nulls as empty fields, empty text as a quoted empty field."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header; nulls as empty fields, text as it is and empty text as a quoted empty field."""
+    df.write.mode("overwrite").options(**_CSV, emptyValue='""').csv(path)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote: the same rows, with blanks, empty text and line breaks kept."""
+    empty = "\0"  # stands for quoted empty text, which would otherwise become null
+    rows = spark.read.schema(schema).options(**_CSV, emptyValue=empty, multiLine=True).csv(path)
+    return rows.withColumns({f.name: F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)) for f in schema.fields if isinstance(f.dataType, T.StringType)})

@@ -21,10 +21,12 @@ from lendscope.schemas import APPLICATION_SCHEMA
 
 
 def application_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str | None = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Application files landing in ``folder`` (names matching ``file_glob``), with the declared schema."""
-    reader = spark.readStream.schema(APPLICATION_SCHEMA).option("pathGlobFilter", file_glob)
+    """Application files landing in ``folder`` (names matching ``file_glob``, if given), with the declared schema."""
+    reader = spark.readStream.schema(APPLICATION_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -44,28 +46,37 @@ def running_counts(decisions: DataFrame) -> DataFrame:
 def start_status_counts(
     spark: SparkSession,
     folder: str,
-    file_glob: str,
+    file_glob: str | None,
     inputs: ScoringInputs,
     as_of,
     counts_path: str,
     checkpoint_path: str,
     available_now: bool = True,
 ):
-    """Start the counting query; each batch overwrites ``counts_path`` with the running counts."""
+    """Start the counting query; each batch adds the running counts to ``counts_path`` under its number.
+
+    ``latest_counts`` reads the last complete ones, so readers never meet a gap.
+    """
     counts = running_counts(stream_decisions(application_stream(spark, folder, file_glob), inputs, as_of))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(counts_path)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The counts of the last batch that ``start_status_counts`` published."""
+    counts = spark.read.parquet(counts_path)
+    return counts.join(counts.agg(F.max("batch").alias("batch")), "batch").drop("batch")
+
+
 def start_decision_log_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str,
+    file_glob: str | None,
     inputs: ScoringInputs,
     as_of,
     log_path: str,

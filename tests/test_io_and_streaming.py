@@ -12,9 +12,10 @@ from lendscope.plans import applications as A
 from lendscope.plans.common import load_scoring_inputs, run_date
 from lendscope.schemas import APPLICATION_SCHEMA, HOME_LOAN_SCHEMA
 from lendscope.sources import decision_store as store
-from lendscope.sources.files import read_json_records, read_typed_csv, write_csv
+from lendscope.sources.files import read_csv_export, read_json_records, read_typed_csv, write_csv
 from lendscope.sources.tables import read_table
-from lendscope.streaming.status_stream import start_status_counts
+from lendscope.plans import streaming
+from lendscope.streaming.status_stream import latest_counts, start_status_counts
 
 from compare import assert_same_rows, rows_of_spark
 
@@ -75,7 +76,7 @@ def test_stream_counts_equal_batch_and_survive_restart(spark, small_dir, tmp_pat
         if f.endswith(".parquet"):
             shutil.copy(landing / "part2" / f, landing / f"batch2-{f}")
     start_status_counts(spark, str(landing), "batch*.parquet", inputs, as_of, counts, ckpt).awaitTermination()
-    got = spark.read.parquet(counts).first().asDict()
+    got = latest_counts(spark, counts).first().asDict()
     batch = {r["status"]: r["n"] for r in A.warning_status(spark, small_dir).groupBy("status").agg(F.count("*").alias("n")).collect()}
     assert got["overall_count"] == sum(batch.values())
     assert got["credit_worthy_count"] == batch.get("Credit Worthy", 0)
@@ -107,3 +108,39 @@ def test_stream_assessment_equals_batch_status(spark, small_dir):
     streamed = {r["application_id"]: r["status"] for r in stream_assessment(spark, small_dir).collect()}
     batch = {r["application_id"]: r["status"] for r in A.warning_status(spark, small_dir).collect()}
     assert streamed == batch
+
+
+def test_registered_stream_continues_over_a_growing_folder(spark, small_dir, tmp_path):
+    for name in os.listdir(small_dir):
+        if name != "loan_applications.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    apps = read_table(spark, small_dir, "loan_applications").distinct()
+    table = str(tmp_path / "loan_applications.parquet")
+    apps.where("application_id % 3 = 0").write.parquet(table)
+    first = streaming.stream_status_counts(spark, str(tmp_path)).first()
+    assert first["overall_count"] == apps.where("application_id % 3 = 0").count()
+    apps.where("application_id % 3 != 0").write.mode("append").parquet(table)
+    assert streaming.stream_status_counts(spark, str(tmp_path)).first()["overall_count"] == apps.count()
+
+
+def test_csv_export_keeps_odd_text(spark, tmp_path):
+    rows = [(1, " a ", 1.5), (2, "", None), (3, None, -0.0), (4, 'line\nbreak, "quoted"', 1e-9)]
+    df = spark.createDataFrame(rows, "id int, name string, x double")
+    write_csv(df, str(tmp_path / "odd"))
+    assert sorted(tuple(r) for r in read_csv_export(spark, str(tmp_path / "odd"), df.schema).collect()) == rows
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "turned.csv").write_text("x,id\n1.5,7\nNA,8\n")
+    schema = spark.createDataFrame([], "id int, x double").schema
+    assert [tuple(r) for r in read_typed_csv(spark, str(tmp_path / "turned.csv"), schema).collect()] == [(7, 1.5), (8, None)]
+
+
+def test_json_arrays_are_kept_aside(spark, tmp_path):
+    # Made-up lines: only the first is a record.
+    lines = ['{"id": 7}', '[{"id": 7}, {"id": 8}]', "[]", '{"id": "x"}', "null"]
+    (tmp_path / "lines.json").write_text("\n".join(lines) + "\n\n")
+    schema = spark.createDataFrame([], "id int").schema
+    records, quarantine = read_json_records(spark, str(tmp_path / "lines.json"), schema, str(tmp_path / "staged"))
+    assert [r.id for r in records.collect()] == [7]
+    assert sorted(r.line for r in quarantine.collect()) == sorted(lines[1:])
