@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
+import json
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_REMEMBERED = 1 << 20  # words whose tokens a worker keeps at once
+#: How byte-level tokenizers of this family part a text before merging bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokens(dict):
-    """Token ids of words that follow a blank, as little-endian 32-bit integers.
+@cache
+def load_tokenizer(path: str) -> tiktoken.Encoding:
+    """A byte-level BPE tokenizer file as an encoding with the same ids, loaded once for each worker.
 
-    A byte-level tokenizer never joins the text before a single blank to what
-    follows, so the ids of a text are those of its words, each with its blank.
+    The file spells bytes as printable characters: printable ones as themselves, the
+    others in order from code point 256 on. Merged tokens are numbered in the order of
+    their merges, so the ids are the ranks. Special tokens in a text are ordinary text.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def of_texts(self, texts: list[str]) -> list[bytes]:
-        parts = [None if "  " in text else text.split(" ") for text in texts]
-        if len(self) > _REMEMBERED:
-            self.clear()
-        fresh = list({word for words in parts if words for word in words[1:]} - self.keys())
-        self.update(zip(fresh, self._encode([f" {word}" for word in fresh])))
-        first = iter(self._encode([text if words is None else words[0] for text, words in zip(texts, parts)]))
-        return [next(first) + b"".join(map(self.__getitem__, words[1:] if words else ())) for words in parts]
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    spelt = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {token["content"] for token in content["added_tokens"]}
+    ranks = {bytes(spelt[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -65,13 +60,13 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text"
     tokenizer = os.fspath(tokenizer)
 
     def cut(batches):
-        tokens = WordTokens(tokenizer)
+        encoding = load_tokenizer(tokenizer)
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 some = batch.slice(low, 500)
                 rows = []
-                for i, ids in enumerate(tokens.of_texts([x or "" for x in some.column(1).to_pylist()])):
-                    ids += closing
+                for i, value in enumerate(some.column(1).to_pylist()):
+                    ids = np.array(encoding.encode_ordinary(value or ""), "<u4").tobytes() + closing
                     start = 0
                     for n in binary_lengths(len(ids) // 4, longest):
                         rows.append((n, i, start, len(ids) // 4, ids[4 * start : 4 * (start + n)]))
