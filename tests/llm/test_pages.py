@@ -2,8 +2,6 @@
 
 import hashlib
 
-import pytest
-
 from lendscope.llm.languages import identify_languages, train_languages
 from lendscope.llm.url_rules import judge_urls
 from lendscope.llm.warc import read_archives, write_archives
