@@ -15,8 +15,8 @@ from lendscope.llm.mixing import mix_sources
 from lendscope.llm.near_duplicates import near_duplicate_groups
 from lendscope.llm.packing import pack
 from lendscope.llm.quality import score_quality, train_quality, training_sample
-from lendscope.llm.repeats import remove_repeats
-from lendscope.llm.tables import materialise
+from lendscope.llm.repeats import cut_repeats
+from lendscope.llm.tables import materialise, whole_row
 from lendscope.sources import read_table
 
 #: Bytes of a repeated passage: fewer than 50 words have in any of the corpus' languages.
@@ -25,23 +25,22 @@ PASSAGE_BYTES = 240
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier scores 0.5 or more."""
-    model = train_quality(training_sample(docs, read_table(spark, data_dir, "labels")))
-    return score_quality(docs, model).where("score >= 0.5").drop("score")
+    model = train_quality(training_sample(docs.select("doc_id", "text", "n_chars"), read_table(spark, data_dir, "labels")))
+    return score_quality(docs.select(whole_row(docs), "text", "n_chars"), model).where("score >= 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group, that with the least id."""
     groups = near_duplicate_groups(docs)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).select(F.col("doc_id").alias("_id"))
-    kept = docs.join(first.distinct().hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    kept = docs.select(whole_row(docs), "doc_id").join(first.distinct().hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id"))).select("row.*")
     repeated = not groups.groupBy("doc_id").count().where("count > 1").isEmpty()
     return kept.dropDuplicates(["doc_id"]) if repeated else kept
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents without the passages that occur more than once."""
-    cut = remove_repeats(docs, PASSAGE_BYTES, decode=True).withColumnsRenamed({"kept": "text"})
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cut_repeats(docs, PASSAGE_BYTES, n_chars="n_chars")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

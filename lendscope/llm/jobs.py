@@ -34,7 +34,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte passages that occur more than once."""
-    kept = remove_repeats(read_table(spark, data_dir, "documents"), 400, keep=["doc_id"])
+    kept = remove_repeats(read_table(spark, data_dir, "documents"), 400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

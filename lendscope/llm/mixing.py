@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import materialise, words
+from lendscope.llm.tables import materialise, whole_row, words
 from lendscope.operators.ranking import with_row_number, with_running_total
 
 
@@ -89,5 +89,5 @@ def mixing_plan(
 def mix_sources(docs: DataFrame, id: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs``, each as often as ``mixing_plan`` takes it; documents that are not taken are left out."""
     copies = mixing_plan(docs, id, **options).where("copies > 0").groupBy(F.col(id).alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.hint("shuffle_hash"), F.col(f"`{id}`").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = docs.select(whole_row(docs), F.col(f"`{id}`").alias("id")).join(copies.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("row.*")

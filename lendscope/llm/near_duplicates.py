@@ -205,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     # One document stands for all copies of a text.
     first = signed.groupBy(F.col("content").alias("node")).agg(F.min("id").alias("first")).join(nodes, "node")
-    needed = narrow.join(first.hint("shuffle_hash"), F.col("id") == F.col("first")).select("node", "text")
+    needed = narrow.join(first.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("first"))).where(F.unhex(F.md5("text")) == F.col("node")).select("node", "text")
     features = materialise(needed.mapInArrow(_features, "node binary, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles")), "features")
     both = pairs.join(features.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(features.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     roots = components(both.mapInArrow(_verify(idf, threshold), "a binary, b binary"))

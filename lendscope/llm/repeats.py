@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from lendscope.llm.rolling import SubstringHashes, sliding_min, text_buffer
-from lendscope.llm.tables import materialise
+from lendscope.llm.tables import materialise, whole_row
 
 _BLOCK = 1 << 18  # suffixes hashed at once, which bounds memory for texts of any length
 _PLACE = np.uint64((1 << 24) - 1)
@@ -96,7 +97,6 @@ def _open_runs(length: int):
     return find
 
 
-
 def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     """(key, spans): the runs of suffixes of each text whose first ``length`` bytes occur elsewhere.
 
@@ -125,11 +125,11 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
 
 
 def _cut(length: int, decode: bool):
-    """Add to each row what is left of its text and how much was taken out."""
+    """What is left of each row's text and how much was taken out."""
 
     def cut(batches):
         for batch in batches:
-            texts, spans = batch.column("_text"), batch.column("_spans").to_pylist()
+            texts, spans = batch.column("text"), batch.column("spans").to_pylist()
             rows: dict[str, list] = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
             for i, found in enumerate(spans):
                 data, _ = text_buffer(texts.slice(i, 1))
@@ -144,34 +144,46 @@ def _cut(length: int, decode: bool):
                 rows["n_bytes"].append(len(data))
                 rows["n_removed"].append(int(gone.sum()))
                 rows["n_spans"].append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-            others = [(name, batch.column(name)) for name in batch.schema.names if name not in ("_text", "_spans")]
             new = [pa.array(rows["kept"], pa.string() if decode else pa.binary())] + [pa.array(rows[c], pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")]
-            yield pa.RecordBatch.from_arrays([c for _, c in others] + new, [n for n, _ in others] + list(rows))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *new], ["row", *rows])
 
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", keep: list[str] | None = None, decode: bool = False) -> DataFrame:
+def _without_repeats(docs: DataFrame, length: int, text: str, keep: list[str], decode: bool) -> DataFrame:
+    """row (the columns ``keep``), kept, n_bytes, n_removed and n_spans of every document."""
+    if length < 2:
+        raise ValueError("length must be at least 2 bytes")
+    rows = docs.select(
+        F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("key"), F.col(f"`{text}`").alias("text"), whole_row(docs.select(*[F.col(f"`{c}`") for c in keep]))
+    )
+    spans = materialise(repeated_spans(rows.select("key", "text"), length), "spans")
+    joined = rows.join(spans.hint("shuffle_hash"), "key", "left").select("text", "spans", "row")
+    schema = StructType([rows.schema["row"], StructField("kept", StringType() if decode else BinaryType()), *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")]])
+    return joined.mapInArrow(_cut(length, decode), schema)
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", id: str = "doc_id") -> DataFrame:
     """Take out of every text each byte that a repeated passage of ``length`` bytes covers.
 
     A passage is repeated when it also starts anywhere else, in the same text or
     another; every occurrence goes, the first included. Passages are judged on
     the input, may overlap, and never cross texts.
 
-    Returns the columns ``keep`` (all but the text by default), then kept (the
-    remaining bytes, or with ``decode`` the whole characters among them), n_bytes, n_removed and n_spans (maximal removed runs).
-    Null and empty texts have no bytes; texts shorter than ``length`` stay whole;
-    repeated rows are copies of each other, so what they share goes from all.
+    Returns the id, kept (the remaining bytes), n_bytes, n_removed and n_spans
+    (maximal removed runs). Null and empty texts have no bytes; texts shorter
+    than ``length`` stay whole; repeated rows are copies of each other, so what
+    they share goes from all.
     """
-    if length < 2:
-        raise ValueError("length must be at least 2 bytes")
-    keep = [c for c in docs.columns if c != text] if keep is None else keep
-    rows = docs.select(
-        F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_key"), F.col(f"`{text}`").alias("_text"), *[F.col(f"`{c}`") for c in keep]
-    )
-    spans = materialise(repeated_spans(rows.select(F.col("_key").alias("key"), F.col("_text").alias("text")), length), "spans")
-    joined = rows.join(spans.select(F.col("key").alias("_key"), F.col("spans").alias("_spans")).hint("shuffle_hash"), "_key", "left").drop("_key")
-    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return joined.mapInArrow(_cut(length, decode), f"{kept}{', ' if kept else ''}kept {'string' if decode else 'binary'}, n_bytes long, n_removed long, n_spans long")
+    return _without_repeats(docs, length, text, [id], decode=False).select(F.col("row")[id].alias(id), "kept", "n_bytes", "n_removed", "n_spans")
+
 
+def cut_repeats(docs: DataFrame, length: int = 400, text: str = "text", n_chars: str | None = None) -> DataFrame:
+    """``docs`` with the same columns, its texts without what ``remove_repeats`` takes out.
 
+    Of a character that is cut in part, nothing stays. A column ``n_chars``, if
+    named, gets the new lengths.
+    """
+    cut = _without_repeats(docs, length, text, [c for c in docs.columns if c != text], decode=True)
+    new = {text: F.col("kept"), **({n_chars: F.length("kept").cast("long")} if n_chars else {})}
+    return cut.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])

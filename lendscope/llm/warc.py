@@ -28,16 +28,21 @@ _SAMPLE_BYTES = 16 << 10  # of one record in the dictionary's sample
 _END = b"\r\n"
 
 
-def _uri(page: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=page & (1 << 64) - 1)}>"
+_NO_PAGE = 1 << 64  # above all page ids, which take 64 bits
 
 
-def _page(uri: str) -> int:
+def _uri(page: int | None) -> str:
+    return f"<urn:uuid:{uuid.UUID(int=_NO_PAGE if page is None else page & _NO_PAGE - 1)}>"
+
+
+def _page(uri: str) -> int | None:
     number = uuid.UUID(uri.strip("<>")).int
-    return number - (1 << 64) if number >> 63 else number
+    if number == _NO_PAGE:
+        return None
+    return number - _NO_PAGE if number >> 63 else number
 
 
-def record(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A response with its payload, or a revisit that names the record which has it."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -103,14 +108,16 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
 
     Of the pages with equal payloads of at least ``revisit_from`` bytes, that with the
     least id is a response and the others are revisits of it. Null pages have an empty
-    payload, null addresses are left out. Every task writes one file and renames it when
+    payload, null addresses are left out, and pages with a null id are always responses.
+    Pages that share an id each have their own record. Every task writes one file and renames it when
     it is complete, so a repeated task replaces its own file. ``folder`` must be on a
     file system that all executors share.
     """
     rows = pages.select(F.col(f"`{id}`").alias("id"), F.col(f"`{url}`").alias("url"), F.encode(F.coalesce(F.col(f"`{html}`"), F.lit("")), "utf-8").alias("payload"))
-    digests = materialise(rows.where(F.length("payload") >= revisit_from).select("id", F.unhex(F.sha2("payload", 256)).alias("digest")), "digests")
+    rows = rows.withColumn("mark", F.xxhash64("payload"))  # tells apart pages that share an id
+    digests = materialise(rows.where(F.length("payload") >= revisit_from).select("id", "mark", F.unhex(F.sha2("payload", 256)).alias("digest")), "digests")
     first = materialise(digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated_payloads")
-    revisits = digests.join(first, "digest").where("id > refers_to").select("id", "refers_to").distinct()
+    revisits = digests.join(first, "digest").where("id > refers_to").select("id", "mark", "refers_to").distinct()
 
     size = max(1, pages.count())
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, _SAMPLE_ROWS / size) * (1 << 30))).select("id", "url", F.substring("payload", 1, _SAMPLE_BYTES).alias("payload"))
@@ -138,7 +145,7 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
             system.move(part, name)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/part-{task.partitionId():05d}.warc.zst"], "records": [n]})
 
-    return materialise(rows.join(revisits.hint("shuffle_hash"), "id", "left").select("id", "url", "payload", "refers_to").mapInArrow(write, "path string, records long"), "archives")
+    return materialise(rows.join(revisits.hint("shuffle_hash"), ["id", "mark"], "left").select("id", "url", "payload", "refers_to").mapInArrow(write, "path string, records long"), "archives")
 
 
 def read_archives(files: DataFrame, payloads: bool = False) -> DataFrame:

@@ -49,6 +49,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_archives(write_archives(_pages(spark, []), str(tmp_path / "none"))).count() == 0
 
 
+def test_archives_keep_pages_without_an_id_or_with_a_shared_one(spark, tmp_path):
+    shared, other = "<p>" + "abc " * 50, "<p>" + "xyz " * 50
+    rows = [(1, None, shared), (5, None, shared), (5, None, other), (None, None, shared), (None, None, None)]
+    got = read_archives(write_archives(_pages(spark, rows), str(tmp_path / "archives"))).collect()
+    found = sorted((str(r.page_id), r.payload_bytes, r.payload_digest, r.record_type, str(r.refers_to)) for r in got)
+    kinds = ["response", "revisit", "response", "response", "response"]
+    data = [(h or "").encode() for _, _, h in rows]
+    assert found == sorted((str(p), len(d), hashlib.sha256(d).hexdigest(), k, "1" if k == "revisit" else "None") for (p, _, _), d, k in zip(rows, data, kinds))
+
+
 def test_languages_fuse_text_markup_and_host(spark):
     en, de = "the cat and the dog sat on the mat with this hat ", "der hund und die katze sitzen auf dem dach mit dem hut "
     model = train_languages(spark.createDataFrame([(en, "en"), (de, "de"), (None, "en"), (en, None)], "text string, lang string"))

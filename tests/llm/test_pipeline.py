@@ -1,5 +1,7 @@
 """The pipeline on the smallest tables."""
 
+from pyspark.sql import functions as F
+
 from lendscope.sources import read_table
 
 
@@ -13,3 +15,17 @@ def test_pipeline_packs_clean_documents(spark, small_dir):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.where("length > 1024").isEmpty()
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_stages_keep_columns_that_share_a_name_with_their_own(spark, small_dir):
+    import corpus_pipeline
+
+    docs = read_table(spark, small_dir, "documents").limit(40)
+    extra = ["_id", "_key", "_copies", "kept", "score", "row", "size", "_words", "n_removed"]
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in extra})
+    docs = corpus_pipeline.materialise(docs, "input")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = corpus_pipeline.materialise(stage(spark, docs, small_dir), "stage")
+        assert docs.columns == columns, name
+        assert all(row[c] == f"{c}{row.doc_id}" for row in docs.collect() for c in extra), name

@@ -59,7 +59,7 @@ def test_every_repeated_passage_goes(spark, length):
             if seen[b[at : at + length]] > 1:
                 gone |= set(range(at, at + length))
         want[i] = (bytes(x for j, x in enumerate(b) if j not in gone), len(b), len(gone), sum(j - 1 not in gone for j in gone))
-    got = remove_repeats(spark.createDataFrame(_rows(texts), SCHEMA), length, keep=["doc_id"]).collect()
+    got = remove_repeats(spark.createDataFrame(_rows(texts), SCHEMA), length).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == want
 
 
