@@ -7,12 +7,14 @@ import itertools
 import random
 import time
 
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.models import learners as L
 from lendscope.models.adaboost import AdaBoostStumps
+from lendscope.models.histogram_boosting import boosted_scores
 from lendscope.models.kernel_svm import KernelSVM
 from lendscope.models.naive_bayes import GaussianNaiveBayes
 from lendscope.models.preprocess import MedianFiller
@@ -273,57 +275,42 @@ def draw_settings(n: int = 20, seed: int = 42) -> list[dict]:
     return [dict(zip(keys, p)) for p in picked]
 
 
-def randomized_search(spark: SparkSession, data_dir: str, n_settings: int = 20, folds: int = 5, seed: int = 42, parallelism: int = 8) -> DataFrame:
+def randomized_search(spark: SparkSession, data_dir: str, n_settings: int = 20, folds: int = 5, seed: int = 42, search_rows: int = 20_000) -> DataFrame:
     """Mean five-fold stratified AUC of 20 drawn boosting settings, ranked.
 
-    Folds are prepared once; the settings x folds fits run concurrently
-    (``parallelism`` Spark jobs at a time), as CrossValidator does, longest fits
-    first.
+    The search compares settings on about ``search_rows`` training rows, chosen by a
+    hash of the key; the final model is fitted to all of them elsewhere. Every pair of
+    setting and fold is one task, the longest first.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     checkpoint_root(spark)
     train, _ = credit_frames(spark, data_dir)
+    share = min(1.0, search_rows / max(1, train.count()))
+    train = train.where(F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
     train = S.hash_folds(train, "row_id", folds, seed, label="label").cache()
     prepared = []
     for f in range(folds):
-        fit_rows, valid_rows = _prepared(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f))
-        prepared.append((for_training(fit_rows), for_training(valid_rows)))
+        frames = _prepared(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f))
+        prepared.append([frame.select("label", *DELINQUENCY_FEATURES).toPandas().to_numpy(float) for frame in frames])
+    train.unpersist()
     settings = draw_settings(n_settings, seed)
-
-    def run(job):
-        i, f = job
-        s = settings[i]
-        fit_rows, valid_rows = prepared[f]
-        weighted = fit_rows.withColumn(
-            "weight", F.when(F.col("label") == 1.0, F.lit(float(s["positive_weight"]))).otherwise(F.lit(1.0))
-        )
-        gbt = L.weighted_boosting(s["max_depth"], s["learning_rate"], s["rounds"], s["subsample"], seed)
-        model = gbt.fit(weighted)
-        scored = model.transform(valid_rows).select("label", L.positive_probability("probability").alias("score"))
-        return i, M.roc_auc(scored)[0]
-
-    jobs = sorted(
-        [(i, f) for i in range(len(settings)) for f in range(folds)],
-        key=lambda j: -settings[j[0]]["rounds"] * (settings[j[0]]["max_depth"] + 1),
-    )
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    aucs: dict[int, list[float]] = {}
-    for i, auc in results:
-        if auc is not None:
-            aucs.setdefault(i, []).append(auc)
-    rows = []
-    for i, s in enumerate(settings):
-        vals = aucs.get(i, [])
-        rows.append((i, s, sum(vals) / len(vals) if vals else None))
-    order = sorted(rows, key=lambda t: (-(t[2] if t[2] is not None else float("-inf")), t[0]))
-    rank = {i: r + 1 for r, (i, _, _) in enumerate(order)}
-    data = [
-        (s["max_depth"], float(s["learning_rate"]), s["rounds"], float(s["subsample"]), float(s["positive_weight"]), auc, rank[i])
-        for i, s, auc in rows
-    ]
-    return spark.createDataFrame(
-        data,
-        "max_depth int, learning_rate double, rounds int, subsample double, positive_weight double, auc_mean double, rank int",
-    )
+    jobs = sorted(itertools.product(range(n_settings), range(folds)), key=lambda job: -settings[job[0]]["rounds"] * settings[job[0]]["max_depth"])
+    data = spark.sparkContext.broadcast(prepared)
+
+    def run(batches):
+        for batch in batches:
+            for at in batch["id"]:
+                setting, fold = jobs[at]
+                fit, valid = data.value[fold]
+                labels = valid[:, 0]
+                positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+                if not len(fit) or not positives or not negatives:
+                    continue
+                ranks = pd.Series(boosted_scores(fit[:, 1:], fit[:, 0], valid[:, 1:], **settings[setting], seed=seed)).rank()
+                auc = (ranks[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+                yield pd.DataFrame({"setting": [setting], "auc": [auc]})
+
+    scores = spark.range(0, len(jobs), 1, len(jobs)).mapInPandas(run, "setting int, auc double").groupBy("setting").agg(F.avg("auc").alias("auc"))
+    means = {row["setting"]: row["auc"] for row in scores.collect()}
+    order = sorted(range(n_settings), key=lambda i: (-means.get(i, float("-inf")), i))
+    rows = [(*settings[i].values(), means.get(i), order.index(i) + 1) for i in range(n_settings)]
+    return spark.createDataFrame(rows, "max_depth int, learning_rate double, rounds int, subsample double, positive_weight double, auc_mean double, rank int")

@@ -5,12 +5,14 @@ import pytest
 
 from lendscope.models.adaboost import AdaBoostStumps
 from lendscope.models import learners
+from lendscope.models.histogram_boosting import boosted_scores
 from lendscope.models.kernel_svm import KernelSVM
 from lendscope.models.preprocess import fit_yeo_johnson_lambdas
 from lendscope.operators import metrics
 from lendscope.operators.sampling import random_split
 from lendscope.plans import training
 from lendscope.plans.inputs import segment_frame
+from lendscope.plans.modelling import draw_settings, randomized_search
 
 
 def test_yeo_johnson_maximum_far_from_the_first_grid(spark):
@@ -42,3 +44,18 @@ def test_home_loan_training_counts_every_row(spark, small_dir, monkeypatch):
     for r in rows:
         totals.setdefault(r.split, set()).add(r.tn + r.fp + r.fn + r.tp)
     assert all(len(n) == 1 for n in totals.values()) and totals["train"].pop() > totals["validation"].pop()
+
+
+def test_histogram_boosting_learns_an_interaction():
+    x = np.random.default_rng(3).normal(size=(1200, 4))
+    y = (x[:, 0] * x[:, 1] > 0).astype(float)
+    scores = boosted_scores(x[:900], y[:900], x[900:], max_depth=4, learning_rate=0.2, rounds=60, subsample=0.8, positive_weight=1.0)
+    assert ((scores > 0.5) == y[900:]).mean() > 0.9
+
+
+def test_search_ranks_distinct_settings(spark, small_dir):
+    assert len({tuple(s.values()) for s in draw_settings(20)}) == 20
+    rows = randomized_search(spark, small_dir, n_settings=4, folds=2).collect()
+    assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4]
+    means = [r["auc_mean"] for r in sorted(rows, key=lambda r: r["rank"])]
+    assert means == sorted(means, reverse=True) and all(0 <= m <= 1 for m in means)
