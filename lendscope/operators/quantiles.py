@@ -2,35 +2,27 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not hold for a full column at scale. Here an
-approximate sketch (``percentile_approx``, rank error at most n / accuracy)
-brackets each wanted rank, one counting pass checks the bracket and locates the
-rank inside it, and only the few values inside the bracket are ranked exactly.
-A bracket that the sketch missed is widened to the column's extremes; a bracket
-that holds too many values is narrowed with a new sketch over its values. The
-result is the exact order statistic, interpolated linearly between closest
-ranks (position p x (n - 1), from 0), as in NumPy's default and DuckDB's
-``quantile_cont``.
+approximate sketch (``percentile_approx``) brackets each wanted rank, and a
+counting pass checks the brackets; one that the sketch missed is widened to the
+column's extremes. Within the brackets, rows are counted per distinct value, and
+a distributed running total of these counts locates the ranks, however many
+values a bracket holds and however often one repeats. The result is the exact
+order statistic, interpolated linearly between closest ranks (position
+p x (n - 1), from 0), as in NumPy's default and DuckDB's ``quantile_cont``.
 """
 
 from __future__ import annotations
 
 import math
-import os
-import time
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 20_000
-MAX_BRACKET = 2_000_000
-# Brackets holding fewer values than this in total are ranked on the driver.
-COLLECT_LIMIT = 200_000
-
+from lendscope.operators.ranking import with_running_total
 
-def _debug(what: str, t0: float) -> None:
-    if os.environ.get("LENDSCOPE_DEBUG_QUANTILES"):
-        print(f"quantiles {what}: {time.time() - t0:.2f}s")
+DEFAULT_ACCURACY = 20_000
 
 
 @dataclass
@@ -44,6 +36,9 @@ class _Bracket:
     below: int = 0
     inside: int = 0
 
+    def holds(self) -> Column:
+        return F.col(self.column).between(F.lit(self.lo), F.lit(self.hi))
+
 
 def _merge(brackets: list[_Bracket]) -> list[_Bracket]:
     """Merge overlapping brackets of the same column."""
@@ -58,130 +53,54 @@ def _merge(brackets: list[_Bracket]) -> list[_Bracket]:
     return out
 
 
-def order_statistics(
-    df: DataFrame,
-    ranks: dict[str, list[int]],
-    counts: dict[str, int],
-    *,
-    accuracy: int = DEFAULT_ACCURACY,
-    max_bracket: int = MAX_BRACKET,
-) -> dict[tuple[str, int], float]:
+def _count(df: DataFrame, brackets: list[_Bracket]) -> None:
+    """Set how many values lie below and inside each bracket."""
+    below = [F.count_if(F.col(b.column) < F.lit(b.lo)).alias(f"below{i}") for i, b in enumerate(brackets)]
+    inside = [F.count_if(b.holds()).alias(f"inside{i}") for i, b in enumerate(brackets)]
+    row = df.agg(*below, *inside).first()
+    for i, b in enumerate(brackets):
+        b.below, b.inside = int(row[f"below{i}"]), int(row[f"inside{i}"])
+
+
+def order_statistics(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int], *, accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, int], float]:
     """Exact values at 0-based ``ranks`` of each column's non-null values (ascending)."""
     wanted = {c: sorted(set(rs)) for c, rs in ranks.items() if counts.get(c, 0) > 0 and rs}
     if not wanted:
         return {}
     margin = 2.0 / accuracy
-    # 1. sketch brackets: one aggregate, one sketch per column holding every wanted fraction.
-    columns = list(wanted)
-    fractions = {}
-    for c in columns:
+    aggs = []
+    for j, (c, rs) in enumerate(wanted.items()):
         n = counts[c]
-        fs = []
-        for r in wanted[c]:
-            fs += [max(0.0, r / n - margin - 1.0 / n), min(1.0, (r + 1) / n + margin + 1.0 / n)]
-        fractions[c] = fs
-    aggs = [F.percentile_approx(F.col(c), fractions[c], accuracy).alias(f"s{j}") for j, c in enumerate(columns)]
-    aggs += [F.min(c).alias(f"min{j}") for j, c in enumerate(columns)]
-    aggs += [F.max(c).alias(f"max{j}") for j, c in enumerate(columns)]
-    _t = time.time()
+        fractions = [f for r in rs for f in (max(0.0, (r - 1) / n - margin), min(1.0, (r + 2) / n + margin))]
+        aggs += [F.percentile_approx(c, fractions, accuracy).alias(f"s{j}"), F.min(c).alias(f"min{j}"), F.max(c).alias(f"max{j}")]
     row = df.agg(*aggs).first()
-    _debug("sketch", _t)
-    extremes = {c: (float(row[f"min{j}"]), float(row[f"max{j}"])) for j, c in enumerate(columns)}
-    brackets = []
-    for j, c in enumerate(columns):
-        sk = row[f"s{j}"]
-        for i, r in enumerate(wanted[c]):
-            brackets.append(_Bracket(c, [r], float(sk[2 * i]), float(sk[2 * i + 1])))
-    pending = _merge(brackets)
-    result: dict[tuple[str, int], float] = {}
-    for _round in range(12):
-        # 2. count values below and inside each bracket; widen the ones the sketch missed.
-        aggs = []
-        for i, b in enumerate(pending):
-            x = F.col(b.column)
-            aggs.append(F.count_if(x < F.lit(b.lo)).alias(f"below{i}"))
-            aggs.append(F.count_if((x >= F.lit(b.lo)) & (x <= F.lit(b.hi))).alias(f"inside{i}"))
-        _t = time.time()
-        row = df.agg(*aggs).first()
-        _debug("count", _t)
-        missed = False
-        for i, b in enumerate(pending):
-            b.below, b.inside = int(row[f"below{i}"]), int(row[f"inside{i}"])
-            lo_ext, hi_ext = extremes[b.column]
-            if b.ranks[0] < b.below:
-                b.lo, missed = lo_ext, True
-            if b.ranks[-1] >= b.below + b.inside:
-                b.hi, missed = hi_ext, True
-        if missed:
-            pending = _merge(pending)
-            continue
-        done = [b for b in pending if b.inside <= max_bracket or b.lo == b.hi]
-        for b in done:
-            if b.lo == b.hi:
-                for r in b.ranks:
-                    result[(b.column, r)] = b.lo
-        exact = [b for b in done if b.lo != b.hi]
-        if exact:
-            _t = time.time()
-            result.update(_rank_brackets(df, exact))
-            _debug("rank", _t)
-        large = [b for b in pending if b not in done]
-        if not large:
-            break
-        # 3. narrow brackets that hold too many values with a sketch over their own values.
-        narrowed = []
-        for b in large:
-            x = F.col(b.column)
-            inside = df.filter((x >= F.lit(b.lo)) & (x <= F.lit(b.hi))).select(x.alias("v"))
-            m = b.inside
-            for r in b.ranks:
-                k = r - b.below
-                fs = [max(0.0, k / m - margin - 1.0 / m), min(1.0, (k + 1) / m + margin + 1.0 / m)]
-                sk = inside.agg(F.percentile_approx("v", fs, accuracy).alias("s")).first()["s"]
-                narrowed.append(_Bracket(b.column, [r], max(b.lo, float(sk[0])), min(b.hi, float(sk[1]))))
-        pending = _merge(narrowed)
-    return result
-
-
-def _rank_brackets(df: DataFrame, brackets: list[_Bracket]) -> dict[tuple[str, int], float]:
-    """Rank the values inside each bracket exactly and pick the wanted ranks.
-
-    Small brackets are collected (bounded by COLLECT_LIMIT in total); larger ones
-    are ranked by a window partitioned by bracket, each holding at most
-    MAX_BRACKET values.
-    """
-    from pyspark.sql import Window
-
-    entries = F.array_compact(
-        F.array(
-            *[
-                F.when(
-                    (F.col(b.column) >= F.lit(b.lo)) & (F.col(b.column) <= F.lit(b.hi)),
-                    F.struct(F.lit(i).alias("t"), F.col(b.column).cast("double").alias("x")),
-                )
-                for i, b in enumerate(brackets)
-            ]
-        )
+    brackets = _merge(
+        [_Bracket(c, [r], float(row[f"s{j}"][2 * i]), float(row[f"s{j}"][2 * i + 1])) for j, (c, rs) in enumerate(wanted.items()) for i, r in enumerate(rs)]
     )
-    values = df.select(F.explode(entries).alias("e")).select("e.t", "e.x")
-    out: dict[tuple[str, int], float] = {}
-    if sum(b.inside for b in brackets) <= COLLECT_LIMIT:
-        got: dict[int, list[float]] = {}
-        for r in values.collect():
-            got.setdefault(r["t"], []).append(r["x"])
-        for i, b in enumerate(brackets):
-            xs = sorted(got.get(i, []))
-            for r in b.ranks:
-                out[(b.column, r)] = xs[r - b.below]
-        return out
-    wanted = [(i, r - b.below + 1) for i, b in enumerate(brackets) for r in b.ranks]
-    keys = df.sparkSession.createDataFrame(wanted, "t int, k int")
-    ranked = values.withColumn("k", F.row_number().over(Window.partitionBy("t").orderBy("x")))
-    found = {(r["t"], r["k"]): r["x"] for r in ranked.join(F.broadcast(keys), ["t", "k"]).collect()}
-    for i, b in enumerate(brackets):
-        for r in b.ranks:
-            out[(b.column, r)] = found[(i, r - b.below + 1)]
-    return out
+    _count(df, brackets)
+    extremes = {c: (float(row[f"min{j}"]), float(row[f"max{j}"])) for j, c in enumerate(wanted)}
+    missed = [b for b in brackets if b.ranks[0] < b.below or b.ranks[-1] >= b.below + b.inside]
+    if missed:
+        for b in missed:
+            b.lo, b.hi = extremes[b.column]
+        brackets = _merge(brackets)
+        _count(df, brackets)
+    found = {(b.column, r): b.lo for b in brackets if b.lo == b.hi for r in b.ranks}
+    return found | _located(df, [b for b in brackets if b.lo != b.hi])
+
+
+def _located(df: DataFrame, brackets: list[_Bracket]) -> dict[tuple[str, int], float]:
+    """The values at the wanted ranks of each bracket, from the counts of its distinct values."""
+    if not brackets:
+        return {}
+    entries = [F.when(b.holds(), F.struct(F.lit(i).alias("bracket"), F.col(b.column).cast("double").alias("x"))) for i, b in enumerate(brackets)]
+    values = df.select(F.explode(F.array_compact(F.array(*entries))).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    # The brackets follow each other in one order, so a rank's place counts the values of those before its own.
+    starts = accumulate([b.inside for b in brackets], initial=0)
+    places = {start + r - b.below: (b.column, r) for start, b in zip(starts, brackets) for r in b.ranks}
+    here = F.filter(F.array(*[F.lit(p).cast("long") for p in places]), lambda p: (p >= F.col("before")) & (p < F.col("before") + F.col("n")))
+    rows = with_running_total(values, "value", "n", "before").select("value.x", F.explode(here).alias("place")).collect()  # one row per wanted rank
+    return {places[row["place"]]: row["x"] for row in rows}
 
 
 def percentiles(

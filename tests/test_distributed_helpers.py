@@ -1,5 +1,5 @@
 """Exact percentiles, row numbers, running totals and top-k against brute force,
-including forced sketch misses and narrowing, ties and repeated values."""
+including forced sketch misses, ties and repeated values."""
 
 import random
 
@@ -35,14 +35,21 @@ def test_percentiles_match_numpy(values, accuracy):
         assert np.allclose(got[c], np.percentile(x, [p * 100 for p in PROBS]), rtol=1e-12, atol=1e-12)
 
 
-def test_narrowing_large_brackets(values):
+def test_ranks_with_a_coarse_sketch(values):
     pdf = values.toPandas()
     x = np.sort(pdf["a"].to_numpy())
     ranks = [0, 17, 1500, 2999]
-    got = order_statistics(values, {"a": ranks}, {"a": len(x)}, accuracy=10, max_bracket=50)
+    got = order_statistics(values, {"a": ranks}, {"a": len(x)}, accuracy=10)
     assert [got[("a", r)] for r in ranks] == [x[r] for r in ranks]
 
 
+def test_rank_next_to_a_value_that_repeats(spark):
+    df = spark.createDataFrame([(max(0.0, i - 999.0),) for i in range(2000)], "v double")
+    for accuracy in (10, 20_000):
+        assert order_statistics(df, {"v": [999, 1000]}, {"v": 2000}, accuracy=accuracy) == {("v", 999): 0.0, ("v", 1000): 1.0}
+    assert percentiles(df, ["v"], [0.5]) == {"v": [0.5]}
+
+
 def test_empty_column(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "id long, v double")
     assert percentiles(df, ["v"], [0.5]) == {"v": [None]}
