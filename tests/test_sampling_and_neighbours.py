@@ -84,18 +84,30 @@ def test_exact_knn_excluding_self(spark):
     assert {k: [x for _, x in sorted(v)] for k, v in have.items()} == want
 
 
-def test_approx_knn_recall(spark):
-    rnd = random.Random(2)
-    ref = [(i, rnd.random(), rnd.random(), rnd.random()) for i in range(1500)]
-    qry = [(10_000 + i, rnd.random(), rnd.random(), rnd.random()) for i in range(100)]
-    schema = "id long, a double, b double, c double"
-    got = approx_knn(spark.createDataFrame(qry, schema), spark.createDataFrame(ref, schema), "id", "id", ["a", "b", "c"], 5)
+@pytest.mark.parametrize("n", [2_000, 20_000])
+def test_approx_knn_recall(spark, n):
+    rng = np.random.default_rng(2)
+    ref = np.column_stack([rng.lognormal(0, 2, n), rng.random((n, 3)), rng.integers(0, 2, n)])
+    ref[:, 0] /= ref[:, 0].max()  # nearly all values are close to 0
+    qry = ref[rng.choice(n, 200, replace=False)] + rng.normal(0, 0.01, (200, 5))
+    sides = [spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "id long, v array<double>") for points in (qry, ref)]
     have = {}
-    for r in got.collect():
+    for r in approx_knn(*sides, "id", "id", "v", 5).collect():
         have.setdefault(r["q_key"], set()).add(r["r_key"])
-    want = _brute({q[0]: np.array(q[1:]) for q in qry}, {x[0]: np.array(x[1:]) for x in ref}, 5)
-    good = sum(1 for q in want if len(have.get(q, ())) == 5 and len(have[q] & set(want[q])) >= 4)
-    assert good >= 0.8 * len(want)
+    want = [set(np.argsort(((ref - x) ** 2).sum(axis=1))[:5].tolist()) for x in qry]
+    good = sum(len(have.get(i, ())) == 5 and len(have[i] & near) >= 4 for i, near in enumerate(want))
+    assert good >= 0.95 * len(want)
+
+
+def test_exact_knn_on_heavy_tails(spark):
+    rng = np.random.default_rng(4)
+    ref = np.column_stack([rng.lognormal(5, 3, 3_000), rng.integers(0, 3, 3_000)])
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(ref)], "id long, v array<double>")
+    got = exact_knn(df.filter("id < 100"), df, "id", "id", "v", 5, exclude_self=True).collect()
+    for i in range(100):
+        distances = np.sqrt(((ref - ref[i]) ** 2).sum(axis=1))
+        distances[i] = np.inf
+        assert np.allclose(sorted(r["dist"] for r in got if r["q_key"] == i), np.sort(distances)[:5])
 
 
 def test_smote_rows(spark, labelled):
