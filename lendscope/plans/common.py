@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.coefficients import MAX_LOOKUP_ENTRIES, all_coefficient_weights, scorecard_points
-from lendscope.session import fresh_path
+from lendscope.session import fresh_path, local_path
 from lendscope.sources import read_table
 
 RUN_DATE_CONF = "lendscope.as_of"
@@ -56,10 +58,22 @@ def load_scoring_inputs(spark: SparkSession, data_dir: str, with_states: bool =
     )
 
 
+def folder_key(data_dir: str) -> str:
+    """A short name for a data folder, for outputs that outlast a run."""
+    return hashlib.sha256((local_path(data_dir) or data_dir).rstrip("/").encode()).hexdigest()[:12]
+
+
+def data_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A short name for what ``tables`` hold now: another one as soon as any of their files changes."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = reduce(DataFrame.union, [read_table(spark, data_dir, name).select(file).distinct() for name in tables])
+    return f"{(files.agg(F.bit_xor('file')).first()[0] or 0) & (1 << 64) - 1:016x}"
+
+
 def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> tuple[DataFrame, str]:
     """Write ``df`` as a new parquet table below the work folder and read it back."""
     path = fresh_path(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

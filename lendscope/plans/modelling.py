@@ -133,7 +133,7 @@ def random_forest_regressor(spark: SparkSession, data_dir: str, seed: int = 42)
     pipe = Pipeline(stages=[MedianFiller(inputCols=feats), VectorAssembler(inputCols=feats, outputCol="features"), forest])
     model = pipe.fit(for_training(train))
     params = {p.name: str(v) for p, v in model.stages[-1].extractParamMap().items()}
-    spark.createDataFrame(sorted(params.items()), "param string, value string").coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame(sorted(params.items()), "param string, value string").coalesce(1).write.json(
         fresh_path(spark, "forest_regressor_params")
     )
     scored = model.transform(hl)

@@ -9,9 +9,9 @@ from lendscope.operators import portfolio as P
 from lendscope.operators.applications import one_per_application, validate
 from lendscope.operators.ranking import with_row_number
 from lendscope.plans.applications import early_warning
-from lendscope.plans.common import load_scoring_inputs, run_date
+from lendscope.plans.common import folder_key, load_scoring_inputs, run_date
 from lendscope.schemas import ASSESSMENT_NAMES, REQUEST_FIELD_NAMES
-from lendscope.session import fresh_path
+from lendscope.session import new_version, path_exists, publish, work_path
 from lendscope.sources import decision_store as store
 from lendscope.sources import read_applications, read_table
 
@@ -46,32 +46,32 @@ def new_decisions(spark: SparkSession, data_dir: str, as_of: str | None = None,
     return one_per_application(shaped)
 
 
-def decision_store_append(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+def decision_store_append(spark: SparkSession, data_dir: str, as_of: str | None = None, store_path: str | None = None) -> DataFrame:
     """Append today's decisions to the store and read the whole store back.
 
-    The store starts from the existing decision log; new decisions get ids after
-    its largest id, in application-id order (a distributed row number). Input and
-    result are stored as JSON text and decoded on read.
+    The store lasts: a new one starts from the existing decision log, and every run
+    adds its decisions, with ids after the largest one stored, in application-id
+    order (a distributed row number). Input and result are stored as JSON text and
+    decoded on read. Without ``store_path`` each data folder has its own store below
+    the work folder. One run at a time may append.
     """
-    path = fresh_path(spark, "decision_store")
-    log = read_table(spark, data_dir, "decision_log")
-    store.append_parquet(log.select("id", "pan", "first_name", "last_name", "input_data", "result_data", "status"), path)
-    last_id = log.agg(F.max("id").alias("m")).first()["m"] or 0
+    path = store_path or work_path(spark, "decision_store", folder_key(data_dir))
+    columns = ["id", "pan", "first_name", "last_name", "input_data", "result_data", "status"]
+    if not path_exists(spark, path) or spark.read.schema("id long").parquet(path).isEmpty():
+        store.append_parquet(read_table(spark, data_dir, "decision_log").select(*columns), path)
+    last_id = spark.read.schema("id long").parquet(path).agg(F.max("id")).first()[0] or 0
     fresh = with_row_number(new_decisions(spark, data_dir, as_of), ["application_id"], "_n")
-    fresh = fresh.withColumn("id", F.col("_n") + F.lit(int(last_id))).select(
-        "id", "pan", "first_name", "last_name", "input_data", "result_data", "status"
-    )
-    store.append_parquet(fresh, path)
+    store.append_parquet(fresh.withColumn("id", F.col("_n") + F.lit(int(last_id))).select(*columns), path)
     return store.read_store(spark, path)
 
 
 def portfolio_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard snapshot: the status counts and the decision listing, each written as
-    JSON and replaced on every run; returns the counts."""
-    from lendscope.session import work_path
-
+    JSON. Every run adds a version; ``latest_version`` names the newest complete one.
+    Returns the counts."""
     counts = status_counts(spark, data_dir)
-    base = work_path(spark, "dashboard_snapshot")
-    counts.coalesce(1).write.mode("overwrite").json(f"{base}/summary")
-    decision_listing(spark, data_dir).write.mode("overwrite").json(f"{base}/decisions")
+    base = new_version(work_path(spark, "dashboard_snapshot", folder_key(data_dir)))
+    counts.coalesce(1).write.json(f"{base}/summary")
+    decision_listing(spark, data_dir).write.json(f"{base}/decisions")
+    publish(spark, base)
     return spark.read.schema(counts.schema).json(f"{base}/summary")

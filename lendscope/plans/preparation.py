@@ -109,8 +109,8 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold_percent: f
     test = read_table(spark, data_dir, "home_loans_test")
     report = C.sparse_columns(train, threshold_percent)
     dropped = [c for c, _, d in report if d]
-    C.drop_columns(train, dropped).write.mode("overwrite").parquet(fresh_path(spark, "home_loans_dense"))
-    C.drop_columns(test, dropped).write.mode("overwrite").parquet(fresh_path(spark, "home_loans_test_dense"))
+    C.drop_columns(train, dropped).write.parquet(fresh_path(spark, "home_loans_dense"))
+    C.drop_columns(test, dropped).write.parquet(fresh_path(spark, "home_loans_test_dense"))
     return spark.createDataFrame(report, "column_name string, null_percent double, dropped boolean")
 
 

@@ -16,8 +16,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -32,9 +30,9 @@ from lendscope.operators import metrics as M
 from lendscope.operators import sampling as S
 from lendscope.operators.ranking import with_row_number
 from lendscope.plans import modelling, profiling
-from lendscope.plans.common import for_training
+from lendscope.plans.common import data_key, for_training
 from lendscope.plans.inputs import credit_frames, credit_preprocessing, home_loan_frames, home_loan_preprocessing, segment_frame
-from lendscope.session import checkpoint_root, fresh_path, path_exists, work_path
+from lendscope.session import checkpoint_root, fresh_path, latest_version, new_version, publish, work_path
 
 HOME_LOAN_MODELS = {
     "random_forest": lambda: L.random_forest(100, 25, 42),
@@ -45,12 +43,17 @@ HOME_LOAN_MODELS = {
 SERVED_MODELS = {"RDF": "random_forest", "ADA": "adaboost"}
 
 
-def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the model trained on the home loans of ``data_dir``, as they are now, is saved."""
+    return work_path(spark, "models", "home_loan", data_key(spark, data_dir, "home_loans"), name)
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return work_path(spark, "models", "home_loan", _data_key(data_dir), name)
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
+    """Save ``model`` as the newest version below ``path``; returns where."""
+    version = new_version(path)
+    model.write().save(version)
+    publish(spark, version)
+    return version
 
 
 def _probability(df: DataFrame) -> DataFrame:
@@ -107,12 +110,12 @@ def home_loan_training(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
     def fit_and_evaluate(name: str) -> list[tuple]:
         model = _fit_home_loan_model(name, pre, balanced)
-        model.write().overwrite().save(model_path(spark, data_dir, name))
+        save_model(spark, model, model_path(spark, data_dir, name))
         classifier = model.stages[-1]
         if name == "random_forest":
-            _probability(classifier.transform(test)).select("SK_ID_CURR", F.col("p1").alias("probability")).write.mode(
-                "overwrite"
-            ).parquet(fresh_path(spark, "home_loan_test_probabilities"))
+            _probability(classifier.transform(test)).select("SK_ID_CURR", F.col("p1").alias("probability")).write.parquet(
+                fresh_path(spark, "home_loan_test_probabilities")
+            )
         return [_evaluate(name, classifier.transform(train), "train"), _evaluate(name, classifier.transform(valid), "validation")]
 
     # The models do not depend on each other and are fitted at the same time.
@@ -124,11 +127,12 @@ def home_loan_training(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 def _saved_or_trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
     """The saved model of ``name``; trained and saved as home_loan_training does when absent."""
     path = model_path(spark, data_dir, name)
-    if not path_exists(spark, f"{path}/metadata"):
+    saved = latest_version(spark, path)
+    if saved is None:
         pre, train, _, _ = _home_loan_split(spark, data_dir)
         model = _fit_home_loan_model(name, pre, for_training(_rebalance(train)))
-        model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+        saved = save_model(spark, model, path)
+    return PipelineModel.load(saved)
 
 
 def home_loan_scoring(spark: SparkSession, data_dir: str, model_name: str = "RDF") -> DataFrame:
@@ -147,8 +151,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = home_loan_frames(spark, data_dir)
     pipe = Pipeline(stages=[home_loan_preprocessing(train), L.random_forest(100, 25, 42)])
     model = pipe.fit(train.cache())
-    path = work_path(spark, "models", "home_loan_forest", _data_key(data_dir))
-    model.write().overwrite().save(path)
+    path = save_model(spark, model, work_path(spark, "models", "home_loan_forest", data_key(spark, data_dir, "home_loans")))
     before = _probability(model.transform(test)).select("SK_ID_CURR", F.col("p1").alias("probability_before"))
     fresh = spark.newSession()
     loaded = PipelineModel.read().session(fresh).load(path)
@@ -171,7 +174,7 @@ def default_model_training(spark: SparkSession, data_dir: str, seed: int = 42) -
     train, test = credit_frames(spark, data_dir, seed)
     train = train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(20.0)).otherwise(F.lit(1.0)))
     final = Pipeline(stages=credit_preprocessing().getStages() + [L.weighted_boosting()]).fit(for_training(train))
-    final.write().overwrite().save(work_path(spark, "models", "default_probability", _data_key(data_dir)))
+    save_model(spark, final, work_path(spark, "models", "default_probability", data_key(spark, data_dir, "credit_history")))
     scored = final.transform(test).select("row_id", L.positive_probability("probability").alias("probability"))
     numbered = with_row_number(scored, ["row_id"], "id")
     out_path = fresh_path(spark, "default_model_predictions")

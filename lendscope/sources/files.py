@@ -18,7 +18,7 @@ def read_json_records(
     Returns (records, quarantine). Lines that do not parse as an object of the
     schema are kept verbatim in the quarantine (column ``line``). The parse runs
     once: its output is written to ``staging_path`` partitioned by a malformed
-    flag, and both results read their part back.
+    flag, and both results read their part back. The path must not exist yet.
     """
     read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     lines = spark.read.text(path).filter(F.trim("value") != "")
@@ -29,7 +29,7 @@ def read_json_records(
     flagged = parsed.withColumn("malformed", malformed).select(
         *[F.col(f"record.`{c}`") for c in schema.fieldNames()], F.when(F.col("malformed"), F.col("value")).alias(CORRUPT), "malformed"
     )
-    flagged.write.mode("overwrite").partitionBy("malformed").parquet(staging_path)
+    flagged.write.partitionBy("malformed").parquet(staging_path)
     staged = spark.read.schema(T.StructType(list(read_schema.fields) + [T.StructField("malformed", T.BooleanType())])).parquet(staging_path)
     records = staged.filter(~F.col("malformed")).select(*schema.fieldNames())
     quarantine = staged.filter(F.col("malformed")).select(F.col(CORRUPT).alias("line"))
@@ -65,8 +65,11 @@ _CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSp
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; nulls as empty fields, text as it is and empty text as a quoted empty field."""
-    df.write.mode("overwrite").options(**_CSV, emptyValue='""').csv(path)
+    """CSV with a header; nulls as empty fields, text as it is and empty text as a quoted empty field.
+
+    ``path`` must not exist yet.
+    """
+    df.write.options(**_CSV, emptyValue='""').csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

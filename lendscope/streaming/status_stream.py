@@ -5,7 +5,7 @@ The stream reads application files as they land, drops redelivered copies with
 a stateful de-duplication on the application id (so restarts and redeliveries
 change no count), assigns the status with the same stateless operators as the
 batch job, and keeps four running counters in a global streaming aggregate.
-Each micro-batch overwrites the one-row counts table; the checkpoint holds the
+Each micro-batch adds its counts under its number; the checkpoint holds the
 de-duplication and counter state, so a restarted query continues the counts.
 """
 
@@ -55,12 +55,13 @@ def start_status_counts(
 ):
     """Start the counting query; each batch adds the running counts to ``counts_path`` under its number.
 
-    ``latest_counts`` reads the last complete ones, so readers never meet a gap.
+    ``latest_counts`` reads the last complete ones, so readers never meet a gap. A batch
+    that a restart repeats adds the same counts again.
     """
     counts = running_counts(stream_decisions(application_stream(spark, folder, file_glob), inputs, as_of))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+        batch.coalesce(1).write.mode("append").parquet(f"{counts_path}/batch={batch_id}")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -70,7 +71,7 @@ def start_status_counts(
 def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The counts of the last batch that ``start_status_counts`` published."""
     counts = spark.read.parquet(counts_path)
-    return counts.join(counts.agg(F.max("batch").alias("batch")), "batch").drop("batch")
+    return counts.join(counts.agg(F.max("batch").alias("batch")), "batch").drop("batch").distinct()
 
 
 def start_decision_log_stream(

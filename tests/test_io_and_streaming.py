@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.plans import applications as A
-from lendscope.plans.common import load_scoring_inputs, run_date
+from lendscope.plans.common import data_key, folder_key, load_scoring_inputs, run_date
+from lendscope.plans.portfolio import decision_store_append, portfolio_snapshot
 from lendscope.schemas import APPLICATION_SCHEMA, HOME_LOAN_SCHEMA
+from lendscope.session import latest_version, work_path
 from lendscope.sources import decision_store as store
 from lendscope.sources.files import read_csv_export, read_json_records, read_typed_csv, write_csv
 from lendscope.sources.tables import read_table
@@ -144,3 +146,29 @@ def test_json_arrays_are_kept_aside(spark, tmp_path):
     records, quarantine = read_json_records(spark, str(tmp_path / "lines.json"), schema, str(tmp_path / "staged"))
     assert [r.id for r in records.collect()] == [7]
     assert sorted(r.line for r in quarantine.collect()) == sorted(lines[1:])
+
+
+def test_decision_store_keeps_earlier_runs(spark, small_dir, tmp_path):
+    path = str(tmp_path / "store")
+    first = decision_store_append(spark, small_dir, "2026-07-01", path).select("id").collect()
+    both = decision_store_append(spark, small_dir, "2026-07-02", path).select("id").collect()
+    logged = read_table(spark, small_dir, "decision_log").count()
+    assert len(both) - len(first) == len(first) - logged > 0
+    assert len({r["id"] for r in both}) == len(both) and {r["id"] for r in first} <= {r["id"] for r in both}
+
+
+def test_snapshot_versions(spark, small_dir):
+    counts = portfolio_snapshot(spark, small_dir)
+    folder = work_path(spark, "dashboard_snapshot", folder_key(small_dir))
+    earlier = latest_version(spark, folder)
+    assert portfolio_snapshot(spark, small_dir).collect() == counts.collect()
+    assert latest_version(spark, folder) > earlier
+    assert spark.read.json(f"{earlier}/decisions").count() == read_table(spark, small_dir, "decision_log").count()
+
+
+def test_data_key_follows_the_files(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "t.parquet"))
+    before = data_key(spark, str(tmp_path), "t")
+    assert data_key(spark, str(tmp_path), "t") == before
+    spark.range(5).write.mode("append").parquet(str(tmp_path / "t.parquet"))
+    assert data_key(spark, str(tmp_path), "t") != before
