@@ -4,11 +4,13 @@
    frequency, taken from a table of hashed shingles of fixed size.
 2. Improved consistent weighted sampling draws samples from the weighted shingles; two
    documents share a sample with a probability equal to their weighted Jaccard similarity.
-3. Samples form bands. Within the documents that share a band, sorted by their other
-   samples, neighbours become candidates: the work grows with the documents, not with
-   the square of a group, and no document has more than two candidates a band.
-4. The weighted Jaccard similarity of the candidates' shingles decides. Groups are the
-   connected components of the links.
+3. Samples form bands; texts that share a band are candidates. First only neighbours are
+   compared, in the order of their other samples. This joins most of a large group at a
+   cost that grows with the documents.
+4. Then every text is compared with all texts of its bands that are not yet in its group,
+   block against block, so that a band of any size is spread over many tasks.
+5. The weighted Jaccard similarity of the shingles decides. Groups are the connected
+   components of the links.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import components
@@ -29,6 +31,9 @@ SHINGLE = 5
 BANDS, ROWS = 16, 3
 _BUCKETS = 1 << 16  # entries of the document-frequency table
 _AT_ONCE = 1 << 12  # shingles sampled at once
+_BLOCK_SHINGLES = 1 << 21  # shingles of the texts that are compared as one block
+_COLUMNS = 1 << 11  # shared shingles compared at once
+_CELLS = "array<struct<cell: bigint, open: boolean>>"
 _NIBBLES = np.uint64(0x1111111111111111)
 _ALIKE = 8  # of 16 further samples that candidates share; at a similarity of 0.8 about 13 do
 
@@ -142,12 +147,19 @@ def _neighbours(batches):
         yield pa.RecordBatch.from_arrays([last.column("node"), pa.nulls(1, pa.binary()), last.column("key"), last.column("place"), pa.array([2 * part + 1], pa.int32())], schema=schema)
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of neighbours within a band; each text stands for all its copies."""
-    texts = signed.where("n > 0").groupBy("content").agg(F.first("bands").alias("bands"), F.first("places").alias("places"))
-    rows = texts.select(F.col("content").alias("node"), F.explode(F.arrays_zip("bands", "places")).alias("x")).select("node", F.col("x.bands").alias("key"), F.col("x.places").alias("place"))
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """(key, node, place, n) of every band that two texts or more have; each text stands for all its copies."""
+    texts = signed.where("n > 0").groupBy("content").agg(F.first("bands").alias("bands"), F.first("places").alias("places"), F.first("n").alias("n"))
+    rows = texts.select(F.col("content").alias("node"), "n", F.explode(F.arrays_zip("bands", "places")).alias("x"))
+    rows = materialise(rows.select(F.col("x.bands").alias("key"), "node", F.col("x.places").alias("place"), "n"), "bands")
+    return rows.join(rows.groupBy("key").count().where("count > 1").select("key"), "key")
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of neighbours within a band."""
+    rows = rows.select("node", "key", "place")
     order = ["key", "place", "node"]
-    partitions = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = materialise(
         rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a binary, b binary, key long, place long, part int"), "neighbours"
     )
@@ -186,6 +198,120 @@ def _verify(idf, threshold: float):
     return verify
 
 
+def _cells(rows: DataFrame) -> DataFrame:
+    """(cell, open, node, root): which texts to compare so that all pairs of a band with different roots meet.
+
+    The texts outside a band's largest group are open: in a cell, each of them meets all
+    texts. Both the open texts and all texts are dealt into blocks, a cell for each pair of
+    blocks. A block grows with the root of the band's size, and holds fewer of longer texts.
+    """
+    groups = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    bands = groups.groupBy("key").agg(F.sum("texts").alias("texts"), F.max("texts").alias("most"), F.max_by("root", F.struct("texts", "root")).alias("largest"), F.sum("n").alias("n"), F.bit_xor("members").alias("members"))
+    # Bands with the same texts are compared once.
+    bands = bands.where("texts > most").groupBy("members", "texts", "most", "largest", "n").agg(F.min("key").alias("key"))
+    block = F.greatest(F.lit(1.0), F.least(256 + 4 * F.sqrt("texts"), _BLOCK_SHINGLES * F.col("texts") / F.col("n")))
+    bands = materialise(bands.select("key", "largest", F.ceil(F.col("texts") / block).alias("blocks"), F.ceil((F.col("texts") - F.col("most")) / block).alias("open_blocks")), "open_bands")
+    among_all, among_open = F.pmod(F.xxhash64("node"), "blocks"), F.pmod(F.xxhash64("node", F.lit(1)), "open_blocks")
+
+    def cells(count: str, place, open: bool) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), lambda i: F.struct(F.xxhash64("key", *place(i)).alias("cell"), F.lit(open).alias("open")))
+
+    met = cells("open_blocks", lambda i: (i, among_all), False)
+    meets = F.when(F.col("root") != F.col("largest"), cells("blocks", lambda i: (among_open, i), True))
+    placed = rows.join(bands, "key").select("node", "root", F.explode(F.concat(met, F.coalesce(meets, F.array().cast(_CELLS)))).alias("x"))
+    return placed.select("x.cell", "x.open", "node", "root")
+
+
+def shared_weights(a: list[np.ndarray], b: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """The sum of lesser weights of every text of ``a`` with every one of ``b``, all sorted runs of shingle hashes."""
+
+    def entries(runs):
+        # A shingle's second, third ... time in a text is an entry of its own: shared entries then count the lesser number.
+        run, text = np.concatenate(runs).astype(np.uint64), np.repeat(np.arange(len(runs)), [len(x) for x in runs])
+        first = np.append(True, (run[1:] != run[:-1]) | (text[1:] != text[:-1]))
+        at = np.arange(len(run))
+        return run << np.uint64(32) | (at - np.maximum.accumulate(np.where(first, at, 0))).astype(np.uint64), text
+
+    (x, i), (y, j) = entries(a), entries(b)
+    both = np.intersect1d(x, y)
+    weights = _weights(both >> np.uint64(32), 1, idf)
+    total = np.zeros((len(a), len(b)))
+
+    def places(values, text):
+        column = np.minimum(np.searchsorted(both, values), max(0, len(both) - 1))
+        found = np.flatnonzero(both[column] == values) if len(both) else np.empty(0, np.int64)
+        found = found[np.argsort(column[found], kind="stable")]
+        return column[found], text[found]
+
+    (x, i), (y, j) = places(x, i), places(y, j)
+    for low in range(0, len(both), _COLUMNS):
+        sides = []
+        for column, text, n in ((x, i, len(a)), (y, j, len(b))):
+            some = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
+            side = np.zeros((n, min(_COLUMNS, len(both) - low)))
+            side[text[some], column[some] - low] = 1
+            sides.append(side)
+        total += (sides[0] * weights[low : low + _COLUMNS]) @ sides[1].T
+    return total
+
+
+def _links(cell: pa.Table, idf: np.ndarray, threshold: float) -> list[tuple[bytes, bytes]]:
+    """Pairs of roots that similar texts of one cell join; no more than connect them."""
+    names = cell.column("root").combine_chunks().dictionary_encode()
+    root, names = names.indices.to_numpy(), names.dictionary.to_pylist()
+    is_open = cell.column("open").to_numpy()
+    runs = [np.frombuffer(x.as_buffer(), np.uint32) for x in cell.column("shingles")]
+    weight = np.array([_weights(x, 1, idf).sum() for x in runs])
+    left, right = np.flatnonzero(is_open), np.flatnonzero(~is_open)
+    if not len(left) or not len(right):
+        return []
+    shared = shared_weights([runs[i] for i in left], [runs[i] for i in right], idf)
+    similar = shared >= threshold * (weight[left][:, None] + weight[right] - shared)
+    i, j = np.nonzero(similar & (root[left][:, None] != root[right]))
+    leader, links = list(range(len(names))), []
+
+    def lead(x: int) -> int:
+        while leader[x] != x:
+            leader[x] = x = leader[leader[x]]
+        return x
+
+    for pair in np.unique(root[left][i].astype(np.int64) * len(names) + root[right][j]).tolist():
+        a, b = map(lead, divmod(pair, len(names)))
+        if a != b:
+            leader[a] = b
+            links.append((names[a], names[b]))
+    return links
+
+
+def _compare(idf, threshold: float):
+    """Links (a, b) between roots from rows sorted by cell."""
+
+    def compare(batches):
+        held: list[pa.RecordBatch] = []  # the parts of one cell, which can span batches
+
+        def links():
+            found = _links(pa.Table.from_batches(held), idf.value, threshold)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"])
+
+        last = None
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            cuts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                if low == high:
+                    continue
+                if held and cells[low] != last:
+                    yield from links()
+                    held.clear()
+                held.append(batch.slice(low, high - low))
+                last = cells[low]
+        if held:
+            yield from links()
+
+    return compare
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """One row per document: its id, group_id (the least id of its group) and group_size.
 
@@ -201,14 +327,20 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     kind = docs.schema[id].dataType.simpleString()
     signed = materialise(narrow.mapInArrow(_signatures(idf), f"id {kind}, content binary, n long, bands array<long>, places array<long>"), "signatures")
 
-    pairs = materialise(_candidates(signed), "candidates")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    shared = materialise(_shared_bands(signed), "shared_bands")
     # One document stands for all copies of a text.
-    first = signed.groupBy(F.col("content").alias("node")).agg(F.min("id").alias("first")).join(nodes, "node")
+    first = signed.groupBy(F.col("content").alias("node")).agg(F.min("id").alias("first")).join(shared.select("node").distinct(), "node")
     needed = narrow.join(first.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("first"))).where(F.unhex(F.md5("text")) == F.col("node")).select("node", "text")
     features = materialise(needed.mapInArrow(_features, "node binary, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles")), "features")
+
+    pairs = materialise(_candidates(shared), "candidates")
     both = pairs.join(features.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(features.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    roots = components(both.mapInArrow(_verify(idf, threshold), "a binary, b binary"))
+    roots = materialise(components(both.mapInArrow(_verify(idf, threshold), "a binary, b binary")), "roots")
+
+    rows = materialise(shared.join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root")), "rooted_bands")
+    cells = _cells(rows).join(features, "node").select("cell", "open", "root", "shingles").repartition("cell").sortWithinPartitions("cell")
+    joined = components(cells.mapInArrow(_compare(idf, threshold), "a binary, b binary")).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    roots = rows.select("node", "root").distinct().join(joined, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
 
     members = materialise(
         signed.select("id", F.col("content").alias("node")).join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("root")), "members"

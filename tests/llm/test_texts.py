@@ -82,6 +82,26 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert groups == root
 
 
+def test_all_edited_copies_of_one_text_are_found(spark):
+    """Copies that lack different parts are similar to the original, but seldom to one another."""
+    rng = random.Random(8)
+    original = [rng.choice(WORDS) + str(i) for i in range(600)]
+    texts = [" ".join(original)]
+    for _ in range(500):
+        gone = {i + j for i in rng.sample(range(0, 600, 20), 3) for j in range(20)}
+        texts.append(" ".join(w for i, w in enumerate(original) if i not in gone))
+    got = near_duplicate_groups(spark.createDataFrame(_rows(texts), SCHEMA)).collect()
+    assert [(r.group_id, r.group_size) for r in got] == [(0, len(texts))] * len(texts)
+
+
+def test_shared_weights_count_repeats():
+    rng = np.random.default_rng(4)
+    runs = [np.sort(rng.integers(0, 40, n).astype(np.uint32)) for n in (1, 9, 60, 200)]
+    idf = rng.uniform(1, 5, 1 << 16)
+    want = [[sum(idf[h] * min((a == h).sum(), (b == h).sum()) for h in range(40)) for b in runs] for a in runs[:3]]
+    assert near_duplicates.shared_weights(runs[:3], runs, idf) == pytest.approx(np.array(want))
+
+
 def test_consistent_samples_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     hashes, matches = rng.integers(1, 1 << 63, 400, dtype=np.uint64), []
