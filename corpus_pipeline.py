@@ -30,12 +30,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the least id."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).select(F.col("doc_id").alias("_id"))
-    kept = docs.select(whole_row(docs), "doc_id").join(first.distinct().hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id"))).select("row.*")
-    repeated = not groups.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """One document of each near-duplicate group, that with the least id; one without an id only if none has any.
+
+    Documents are told apart by id and text together: missing or shared ids drop no document.
+    """
+    # Rows with the same key have the same text, so any one of them stands for all.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), "text"), id="key")
+    first = groups.where(F.col("key") == F.col("group_id")).select(F.col("key").alias("_key"))
+    kept = docs.select(whole_row(docs), key.alias("key")).join(first.distinct().hint("shuffle_hash"), F.col("key") == F.col("_key"))
+    repeated = not groups.groupBy("key").count().where("count > 1").isEmpty()
+    return (kept.dropDuplicates(["key"]) if repeated else kept).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

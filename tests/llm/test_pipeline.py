@@ -29,3 +29,14 @@ def test_stages_keep_columns_that_share_a_name_with_their_own(spark, small_dir):
         docs = corpus_pipeline.materialise(stage(spark, docs, small_dir), "stage")
         assert docs.columns == columns, name
         assert all(row[c] == f"{c}{row.doc_id}" for row in docs.collect() for c in extra), name
+
+
+def test_missing_and_shared_ids_drop_no_document(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(f"word{i}x{j}" for j in range(60)) for i in range(8)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[3]), (5, texts[4]), (6, texts[5]), (7, texts[6])]
+    copies = [(None, texts[0]), (None, texts[6]), (5, texts[3]), (9, texts[5]), (None, texts[7]), (None, texts[7])]
+    docs = spark.createDataFrame([*copies, *rows], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([*rows, (None, texts[7])], docs.schema).collect()))
