@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.fingerprints import compare_versions
-from lendscope.llm.languages import TRAINING_ROWS, identify_languages, train_languages
+from lendscope.llm.languages import identify_languages, train_languages
 from lendscope.llm.mixing import mixing_plan
 from lendscope.llm.near_duplicates import near_duplicate_groups
 from lendscope.llm.packing import pack
@@ -73,11 +73,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, with text likelihoods learned from a sample of the documents."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    share = min(1.0, TRAINING_ROWS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return identify_languages(read_table(spark, data_dir, "pages"), train_languages(sample))
+    """The language of every page, with text likelihoods learned from all labelled documents."""
+    return identify_languages(read_table(spark, data_dir, "pages"), train_languages(read_table(spark, data_dir, "documents")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from lendscope.llm.rolling import text_buffer
 from lendscope.llm.tables import materialise
 
-TRAINING_ROWS = 5_000
 _GRAMS = 1 << 15
 _COUNTED = 60.0  # trigrams of a text that count in full, as neighbouring ones are not independent
 _SMOOTHING = 5.0  # pages that a wider group's shares stand for

@@ -73,3 +73,16 @@ def test_languages_fuse_text_markup_and_host(spark):
     assert identify_languages(_pages(spark, []), model).count() == 0
     none = train_languages(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(_pages(spark, rows), none).where("lang is null").count() == len(rows)
+
+
+def test_a_rare_language_is_known_in_a_large_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lendscope.llm.jobs import page_languages
+
+    rare = F.col("doc_id") % 20_000 == 7
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id")).withColumns({"text": F.when(rare, "zwölf Boxkämpfer jagen Viktor quer über den Sylter Deich").otherwise("the cat sat on the mat"), "lang": F.when(rare, "de").otherwise("en")})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pages = [(1, None, "<html><p>Boxkämpfer jagen quer über den Deich</p></html>"), (2, None, "<html><p>the cat sat</p></html>")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert {r.page_id: r.text_lang for r in page_languages(spark, str(tmp_path)).collect()} == {1: "de", 2: "en"}
