@@ -94,6 +94,7 @@ def judge_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", rules:
     narrow = docs.select(F.col(f"`{id}`"), F.col(f"`{text}`"))
     share = min(1.0, sample_rows / max(1, docs.count()))
     sample = with_text_counts(narrow.where(F.pmod(F.xxhash64(F.col(f"`{id}`")), F.lit(1 << 30)) < int(share * (1 << 30))), text).cache()
+    sample.count()  # fills the cache, so that no rule's time includes the text counts
     order = order_rules(sample, rules)
     sample.unpersist()
 

@@ -195,6 +195,18 @@ def test_text_counts_and_cascade(docs, nothing):
     assert sorted(order_rules(sample, text_rules())) == sorted(text_rules())
 
 
+def test_rules_are_timed_on_a_filled_cache(spark, docs, monkeypatch):
+    from lendscope.llm import rule_cascade
+
+    def cached():
+        return sum(x.numCachedPartitions() for x in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    before, during = cached(), []
+    monkeypatch.setattr(rule_cascade, "order_rules", lambda sample, rules: during.append(cached()) or list(rules))
+    judge_texts(docs)
+    assert during[0] > before
+
+
 def test_quality_score_is_the_factorised_sum(spark, nothing):
     rng = random.Random(2)
     rows = [(i, _text(rng, 80) if i % 3 else " | ".join(rng.choice(WORDS) for _ in range(80)), i, int(i % 3 > 0)) for i in range(300)]
