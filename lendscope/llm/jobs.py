@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.fingerprints import compare_versions
+from lendscope.llm.importance import resample
 from lendscope.llm.languages import identify_languages, train_languages
+from lendscope.llm.licenses import scan_licenses
 from lendscope.llm.mixing import mixing_plan
 from lendscope.llm.near_duplicates import near_duplicate_groups
 from lendscope.llm.packing import pack
 from lendscope.llm.quality import held_out, score_quality, train_quality, training_sample
 from lendscope.llm.repeats import remove_repeats
 from lendscope.llm.rule_cascade import judge_texts
+from lendscope.llm.search import search
 from lendscope.llm.url_rules import judge_urls
 from lendscope.llm.warc import archive_folder, read_archives, write_archives
 from lendscope.sources import read_table
@@ -80,3 +83,18 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to compressed web archives and read back from them."""
     return read_archives(write_archives(read_table(spark, data_dir, "pages"), archive_folder(spark)))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, such as leaked copies of it."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like the benchmark's."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
