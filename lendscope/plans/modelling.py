@@ -80,7 +80,8 @@ def _credit_model(spark: SparkSession, data_dir: str, learner, weighted: bool =
     train = for_training(train)
     model = Pipeline(stages=credit_preprocessing().getStages() + [learner(train)]).fit(train)
     train.unpersist()
-    return model.transform(test).select("row_id", L.positive_probability("probability").alias("probability"))
+    scored = model.transform(test)
+    return scored.select("row_id", L.positive_probability(scored).alias("probability"))
 
 
 def logistic_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +100,7 @@ def _home_loan_model(spark: SparkSession, data_dir: str, estimator) -> DataFrame
     train, test = home_loan_frames(spark, data_dir)
     model = Pipeline(stages=[home_loan_preprocessing(train), estimator]).fit(for_training(train))
     out = model.transform(test)
-    prob = F.col("probability_1") if "probability_1" in out.columns else L.positive_probability("probability")
-    return out.select("SK_ID_CURR", prob.alias("probability"))
+    return out.select("SK_ID_CURR", L.positive_probability(out).alias("probability"))
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,8 +224,8 @@ def _classifier_scores(name: str, train: DataFrame, valid: DataFrame) -> DataFra
         "random_forest": lambda: L.random_forest(100, 25, 42),
         "gradient_boosting": lambda: L.default_boosting(42),
     }
-    model = learners[name]().fit(train)
-    return model.transform(valid).select("label", L.positive_probability("probability").alias("score"))
+    scored = learners[name]().fit(train).transform(valid)
+    return scored.select("label", L.positive_probability(scored).alias("score"))
 
 
 def _prepared(fit_rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -32,7 +32,7 @@ from lendscope.operators.ranking import with_row_number
 from lendscope.plans import modelling, profiling
 from lendscope.plans.common import data_key, for_training
 from lendscope.plans.inputs import credit_frames, credit_preprocessing, home_loan_frames, home_loan_preprocessing, segment_frame
-from lendscope.session import checkpoint_root, fresh_path, latest_version, new_version, publish, work_path
+from lendscope.session import checkpoint_root, fresh_path, latest_version, new_version, path_exists, publish, work_path
 
 HOME_LOAN_MODELS = {
     "random_forest": lambda: L.random_forest(100, 25, 42),
@@ -57,8 +57,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
 
 
 def _probability(df: DataFrame) -> DataFrame:
-    prob = F.col("probability_1") if "probability_1" in df.columns else L.positive_probability("probability")
-    return df.withColumn("p1", prob)
+    return df.withColumn("p1", L.positive_probability(df))
 
 
 def _rebalance(features: DataFrame, seed: int = 42) -> DataFrame:
@@ -161,25 +160,43 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(spark.read.parquet(scores), "SK_ID_CURR")
 
 
-def default_model_training(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def default_model_training(spark: SparkSession, data_dir: str, seed: int = 42, run: str | None = None) -> DataFrame:
+    """Profiles, model comparison, parameter search and final model of the delinquency table.
+
+    Every stage writes a table of its own below the folder ``run``, by default a new one.
+    A run that broke off goes on from its finished stages when its folder is named again.
+    The stages don't need each other's results and run at the same time.
+    """
     checkpoint_root(spark)
-    reports = fresh_path(spark, "default_model_reports")
-    profiling.null_profile_of(spark, data_dir, "credit_history").write.parquet(f"{reports}/null_profile")
-    profiling.nulls_per_row(spark, data_dir).write.parquet(f"{reports}/nulls_per_row")
-    profiling.describe_numeric(spark, data_dir).write.parquet(f"{reports}/describe")
-    profiling.iqr_outlier_counts(spark, data_dir).write.parquet(f"{reports}/outliers")
-    profiling.duplicate_histogram(spark, data_dir).write.parquet(f"{reports}/duplicates")
-    modelling.cross_validated_comparison(spark, data_dir).write.parquet(f"{reports}/comparison")
-    modelling.randomized_search(spark, data_dir, seed=seed).write.parquet(f"{reports}/search")
-    train, test = credit_frames(spark, data_dir, seed)
-    train = train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(20.0)).otherwise(F.lit(1.0)))
-    final = Pipeline(stages=credit_preprocessing().getStages() + [L.weighted_boosting()]).fit(for_training(train))
-    save_model(spark, final, work_path(spark, "models", "default_probability", data_key(spark, data_dir, "credit_history")))
-    scored = final.transform(test).select("row_id", L.positive_probability("probability").alias("probability"))
-    numbered = with_row_number(scored, ["row_id"], "id")
-    out_path = fresh_path(spark, "default_model_predictions")
-    numbered.select("id", "row_id", "probability").write.parquet(out_path)
-    return spark.read.parquet(out_path)
+    run = run or fresh_path(spark, "default_model")
+
+    def predictions() -> DataFrame:
+        train, test = credit_frames(spark, data_dir, seed)
+        train = for_training(train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(20.0)).otherwise(F.lit(1.0))))
+        final = Pipeline(stages=credit_preprocessing().getStages() + [L.weighted_boosting(seed=seed)]).fit(train)
+        train.unpersist()
+        save_model(spark, final, work_path(spark, "models", "default_probability", data_key(spark, data_dir, "credit_history")))
+        scored = final.transform(test)
+        return with_row_number(scored.select("row_id", L.positive_probability(scored).alias("probability")), ["row_id"], "id").select("id", "row_id", "probability")
+
+    stages = {
+        "predictions": predictions,
+        "comparison": lambda: modelling.cross_validated_comparison(spark, data_dir),
+        "search": lambda: modelling.randomized_search(spark, data_dir, seed=seed),
+        "null_profile": lambda: profiling.null_profile_of(spark, data_dir, "credit_history"),
+        "nulls_per_row": lambda: profiling.nulls_per_row(spark, data_dir),
+        "describe": lambda: profiling.describe_numeric(spark, data_dir),
+        "outliers": lambda: profiling.iqr_outlier_counts(spark, data_dir),
+        "duplicates": lambda: profiling.duplicate_histogram(spark, data_dir),
+    }
+
+    def finish(name: str) -> None:
+        if not path_exists(spark, f"{run}/{name}/_SUCCESS"):
+            stages[name]().write.mode("overwrite").parquet(f"{run}/{name}")  # replaces what an attempt that broke off left there
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(finish, stages))
+    return spark.read.parquet(f"{run}/predictions")
 
 
 SVM_GRID = [(c, g, k) for c in (0.1, 1.0, 1.5, 2.0) for g in (0.01, 0.1) for k in ("rbf", "sigmoid")]
