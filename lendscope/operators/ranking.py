@@ -70,25 +70,44 @@ def top_k_per_group(
 
 
 def with_running_total(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add the sum of ``value`` over all rows strictly before each row in ``order`` (unique values).
+    """Add the sum of ``value`` over all rows strictly before each row in ``order`` (unique values)."""
+    return with_running_totals(df, order, {name: value}, partitions)
 
-    Range partitions are summed and their offsets broadcast (one number per
+
+def with_running_totals(df: DataFrame, order: str, totals: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """For each (name, value) of ``totals``, add the sum of ``value`` over all rows strictly before each row in ``order`` (unique values).
+
+    Range partitions are summed and their offsets broadcast (one row per
     partition); the running sum inside a partition is a window over that
     partition's rows only.
     """
+    placed = _range_partitioned(df, order, partitions)
+    sums = placed.groupBy("_pid").agg(*[F.sum(value).alias(f"_t{i}") for i, value in enumerate(totals.values())])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", *[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).alias(f"_offset{i}") for i in range(len(totals))])
+    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = {name: F.col(f"_offset{i}") + F.coalesce(F.sum(value).over(inside), F.lit(0)) for i, (name, value) in enumerate(totals.items())}
+    return placed.join(F.broadcast(offsets), "_pid").withColumns(before).drop("_pid", *[f"_offset{i}" for i in range(len(totals))])
+
+
+def with_previous(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``value``, a struct, of the row directly before each row in ``order`` (unique values); null for the first row.
+
+    Every range partition hands its last row on to the next one, so neighbours are
+    found across partitions however many rows share the beginning of ``order``.
+    """
+    placed = _range_partitioned(df, order, partitions)
+    last = placed.groupBy("_pid").agg(F.max_by(value, order).alias("_last"))
+    handed = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_handed"))
+    before = F.lag(value).over(Window.partitionBy("_pid").orderBy(order))
+    return placed.join(F.broadcast(handed), "_pid").withColumn(name, F.coalesce(before, "_handed")).drop("_pid", "_handed")
+
+
+def _range_partitioned(df: DataFrame, order: str, partitions: int | None) -> DataFrame:
+    """``df`` in range partitions by ``order``, numbered in ``_pid`` and checkpointed, so that all that follows sees the same ones."""
     from lendscope.session import checkpoint_root
 
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    totals = placed.groupBy("_pid").agg(F.sum(value).alias("_t"))
-    offsets = totals.withColumn(
-        "_offset", F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_pid", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        placed.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_offset") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .drop("_pid", "_offset")
-    )
+    return df.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)

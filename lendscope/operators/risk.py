@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions import age_in_years, r2, sigmoid
-from lendscope.operators.coefficients import linear_predictor, sum_over_names
+from lendscope.operators.coefficients import INTERCEPT, linear_predictor, sum_over_names
 
 PD_FLAG_THRESHOLD = 0.65
 
@@ -130,19 +130,18 @@ def with_pd_v1(df: DataFrame, weights: dict[str, float], as_of: Column, semantic
 # ---------------------------------------------------------------- bin-based models
 
 
-def _bin_model_probability(weights: dict[str, float]) -> Column:
-    from lendscope.operators.coefficients import INTERCEPT
-
+def bin_model_probability(weights: dict[str, float]) -> Column:
+    """The class-1 probability of a fixed model over the active ``bins``, unrounded."""
     z = F.lit(float(weights.get(INTERCEPT, 0.0))) + sum_over_names(
         F.col("bins"), {k: v for k, v in weights.items() if k != INTERCEPT}
     )
-    return r2(sigmoid(z))
+    return sigmoid(z)
 
 
 def with_pd_v2(df: DataFrame, weights: dict[str, float], semantics: str = "served") -> DataFrame:
     """Add ``probability_of_default_score_v2``, ``_flag_v2`` and ``pd_v2_fell_back`` (needs ``bins``)."""
     fb = F.col("bins_fell_back")
-    score = _bin_model_probability(weights)
+    score = r2(bin_model_probability(weights))
     corrected = semantics == "corrected"
     return df.withColumns(
         {
@@ -165,7 +164,7 @@ def with_exposure_at_default(df: DataFrame, weights: dict[str, float], semantics
     out = df.withColumns(
         {
             "exposure_at_default": F.when(fb, F.lit(None).cast("double") if corrected else F.lit(0.0)).otherwise(
-                _bin_model_probability(weights)
+                r2(bin_model_probability(weights))
             ),
             "ead_fell_back": fb,
         }

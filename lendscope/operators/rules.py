@@ -13,6 +13,8 @@ application is a NULL struct; a skipped stage never fails. Stages:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -183,28 +185,41 @@ def _failed(stage: str, flag: str) -> Column:
     return F.col(stage).isNotNull() & F.col(stage)[flag].eqNullSafe(False)
 
 
-def warning_status(semantics: str = "served") -> Column:
-    """First match wins: 'Upcoming Default', then 'Defaulted', else 'Credit Worthy'.
+def warning_conditions(semantics: str = "served") -> dict[str, dict[str, Column]]:
+    """What leads to each status: {status: {reason: condition}}, the status that wins first.
 
     Needs the rule signals and the measures. As written, any non-zero (or
     undefined) recovery rate means 'Defaulted'; corrected mode drops that term.
     """
-    upcoming = (
-        _failed("min_qualification", "overall_min_qualification_check_success")
-        | _failed("location", "overall_location_elimination_success")
-        | _true(F.col("probability_of_default_flag_v1"))
-        | _true(F.col("probability_of_default_flag_v2"))
-    )
     rate = F.col("loss_given_default_recovery_rate")
-    defaulted = (
-        _failed("behaviour", "overall_behavioural_check_success")
-        | _true(r2(F.col("loss_given_default")) > F.lit(0.5))
-        | _true(F.col("exposure_at_default") > F.lit(0.5))
-    )
-    if semantics != "corrected":
-        defaulted = defaulted | rate.isNull() | (rate != F.lit(0.0))
-    return (
-        F.when(upcoming, F.lit("Upcoming Default"))
-        .when(_true(defaulted), F.lit("Defaulted"))
-        .otherwise(F.lit("Credit Worthy"))
-    )
+    defaulted = {
+        "behaviour": _failed("behaviour", "overall_behavioural_check_success"),
+        "loss_given_default": _true(r2(F.col("loss_given_default")) > F.lit(0.5)),
+        "recovery_rate": rate.isNull() | (rate != F.lit(0.0)),
+        "exposure_at_default": _true(F.col("exposure_at_default") > F.lit(0.5)),
+    }
+    if semantics == "corrected":
+        del defaulted["recovery_rate"]
+    return {
+        "Upcoming Default": {
+            "min_qualification": _failed("min_qualification", "overall_min_qualification_check_success"),
+            "location": _failed("location", "overall_location_elimination_success"),
+            "pd_v1": _true(F.col("probability_of_default_flag_v1")),
+            "pd_v2": _true(F.col("probability_of_default_flag_v2")),
+        },
+        "Defaulted": defaulted,
+    }
+
+
+def warning_status(semantics: str = "served") -> Column:
+    """First match wins: 'Upcoming Default', then 'Defaulted', else 'Credit Worthy'."""
+    status = F.lit("Credit Worthy")
+    for name, conditions in reversed(warning_conditions(semantics).items()):
+        status = F.when(reduce(Column.__or__, conditions.values()), F.lit(name)).otherwise(status)
+    return status
+
+
+def warning_reasons(semantics: str = "served") -> Column:
+    """Every condition that holds, whether or not it decided the status."""
+    conditions = {reason: condition for group in warning_conditions(semantics).values() for reason, condition in group.items()}
+    return F.array_compact(F.array(*[F.when(condition, F.lit(reason)) for reason, condition in conditions.items()]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import rules as R
 from lendscope.operators.applications import one_per_application, reject_reasons, validate
+from lendscope.operators.history import with_applicant_history, worsened
 from lendscope.operators.risk import (
     delinquency_features,
     with_assessment,
@@ -229,3 +230,18 @@ def warning_status(spark: SparkSession, data_dir: str, as_of: str | None = None,
     inputs = load_scoring_inputs(spark, data_dir, with_states=True)
     decided = early_warning(read_applications(spark, data_dir), inputs, run_date(spark, as_of), semantics)
     return _distinct(decided, ["status"])
+
+
+def applicant_history(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Earlier applications and recent loan enquiries of every application's applicant."""
+    apps = one_per_application(read_applications(spark, data_dir).select(KEY, "submitted_at", "pan", "loan_amount_required"))
+    found = with_applicant_history(apps, days)
+    return found.withColumnsRenamed({"enquiries": f"enquiries_{days}d", "requested": f"requested_{days}d"})
+
+
+def worsening_applicants(spark: SparkSession, data_dir: str, as_of: str | None = None, semantics: str = "served") -> DataFrame:
+    """Alerts on applicants whose early-warning status is worse than at their application before, written as a table."""
+    inputs = load_scoring_inputs(spark, data_dir, with_states=True)
+    decided = early_warning(read_applications(spark, data_dir), inputs, run_date(spark, as_of), semantics)
+    alerts, _ = write_and_read(worsened(_distinct(decided, ["submitted_at", "pan", "status"])), spark, "worsening_applicants")
+    return alerts

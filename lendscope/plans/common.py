@@ -46,14 +46,14 @@ def load_states(spark: SparkSession, data_dir: str) -> list[str]:
     return [r["state"] for r in rows if r["state"] is not None]
 
 
-def load_scoring_inputs(spark: SparkSession, data_dir: str, with_states: bool = False) -> ScoringInputs:
+def load_scoring_inputs(spark: SparkSession, data_dir: str, with_states: bool = False, with_points: bool = True) -> ScoringInputs:
     models = all_coefficient_weights(read_table(spark, data_dir, "model_coefficients"))
     return ScoringInputs(
         segment_weights=models.get("customer_segment", {}),
         pd_v1_weights=models.get("pd_v1", {}),
         pd_v2_weights=models.get("pd_v2", {}),
         ead_weights=models.get("ead", {}),
-        points=scorecard_points(read_table(spark, data_dir, "scorecard")),
+        points=scorecard_points(read_table(spark, data_dir, "scorecard")) if with_points else {},
         state_names=load_states(spark, data_dir) if with_states else [],
     )
 

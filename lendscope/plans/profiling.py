@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators import profiling as P
+from lendscope.operators.drift import population_stability
 from lendscope.schemas import DELINQUENCY_FEATURES, DELINQUENCY_LABEL, SEGMENT_NUMERIC_COLUMNS
 from lendscope.sources import read_table
 
@@ -95,3 +96,9 @@ def pairwise_class_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return P.null_profile(read_table(spark, data_dir, table))
+
+
+def home_loan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the applicants to be scored has drifted from the training rows."""
+    train, test = read_table(spark, data_dir, "home_loans"), read_table(spark, data_dir, "home_loans_test")
+    return population_stability(train, test, [c for c in train.columns if c in test.columns and c != "SK_ID_CURR"])

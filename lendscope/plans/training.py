@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from lendscope.models import learners as L
 from lendscope.models.adaboost import AdaBoostStumps
 from lendscope.models.kernel_svm import KernelSVM
+from lendscope.models.points import develop_scorecard
 from lendscope.operators import metrics as M
 from lendscope.operators import sampling as S
 from lendscope.operators.ranking import with_row_number
 from lendscope.plans import modelling, profiling
 from lendscope.plans.common import data_key, for_training
 from lendscope.plans.inputs import credit_frames, credit_preprocessing, home_loan_frames, home_loan_preprocessing, segment_frame
+from lendscope.schemas import DELINQUENCY_FEATURES, DELINQUENCY_LABEL
 from lendscope.session import checkpoint_root, fresh_path, latest_version, new_version, path_exists, publish, work_path
+from lendscope.sources import read_table
 
 HOME_LOAN_MODELS = {
     "random_forest": lambda: L.random_forest(100, 25, 42),
@@ -199,6 +202,18 @@ def default_model_training(spark: SparkSession, data_dir: str, seed: int = 42, r
     return spark.read.parquet(f"{run}/predictions")
 
 
+def scorecard_training(spark: SparkSession, data_dir: str, lowest: float = 300.0, highest: float = 850.0, seed: int = 42) -> DataFrame:
+    """A points scorecard developed from the delinquency table, saved where scoring jobs find its newest version."""
+    checkpoint_root(spark)
+    rows = read_table(spark, data_dir, "credit_history").select("row_id", DELINQUENCY_LABEL, *DELINQUENCY_FEATURES)
+    train = S.random_split(rows, "row_id", 0.7, seed).where("split = 'train'")
+    card = develop_scorecard(rows, train, DELINQUENCY_FEATURES, DELINQUENCY_LABEL, lowest, highest)
+    version = new_version(work_path(spark, "scorecards", data_key(spark, data_dir, "credit_history")))
+    card.coalesce(1).write.parquet(version)
+    publish(spark, version)
+    return spark.read.parquet(version)
+
+
 SVM_GRID = [(c, g, k) for c in (0.1, 1.0, 1.5, 2.0) for g in (0.01, 0.1) for k in ("rbf", "sigmoid")]
 
 
