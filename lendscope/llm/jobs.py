@@ -36,9 +36,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte passages that occur more than once."""
+    """What is left of every document without the 400-byte passages that occur more than once.
+
+    A character that is cut in part shows as a replacement character in ``text``; the digest is that of the bytes.
+    """
     kept = remove_repeats(read_table(spark, data_dir, "documents"), 400)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

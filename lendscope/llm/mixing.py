@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.tables import materialise, whole_row, words
@@ -43,11 +43,21 @@ def mixing_plan(
     ``repeats``. Their whole part is certain. The rest is a Pareto order sample: with a
     random u and a remaining probability p, documents are ranked by the odds of u over
     the odds of p, and the first ones are taken until their words fill the target.
-    The random numbers are hashes of id and ``seed``, so reruns agree. Null sources are
-    one source; null and empty texts have size 0; repeated rows each count.
+    The random numbers are hashes of id, text, source and ``seed``, so reruns agree. Null
+    sources are one source; null and empty texts have size 0; repeated rows each count.
     """
+    return _plan(docs, id, text, source, weights, repeats, damping, seed).drop("key")
+
+
+def _key(*columns: str) -> Column:
+    """Tells rows apart, also those whose id is missing or shared."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in columns])
+
+
+def _plan(docs: DataFrame, id: str, text: str, source: str, weights: tuple[float, ...], repeats: int, damping: float, seed: int) -> DataFrame:
+    """``mixing_plan`` with the key of each row."""
     rows = materialise(
-        docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{source}`").alias("source"), F.size(words(F.col(f"`{text}`"))).cast("long").alias("size")), "sizes"
+        docs.select(F.col(f"`{id}`").alias("id"), _key(id, text, source).alias("key"), F.col(f"`{source}`").alias("source"), F.size(words(F.col(f"`{text}`"))).cast("long").alias("size")), "sizes"
     )
     rows = rows.withColumn("step", F.floor(F.log2(F.col("size") + F.lit(1.0))))
     classes = materialise(rows.groupBy("source", "step").agg(F.sum("size").alias("words")), "size_classes")
@@ -66,14 +76,14 @@ def mixing_plan(
     factors = factors.groupBy("source", "source_size", "target", "place").agg(F.min(fits)["factor"].alias("factor"))
     factors = materialise(factors.withColumnRenamed("source", "s"), "factors")
 
-    u = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+    u = (F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
     chances = rows.join(factors, F.col("source").eqNullSafe(F.col("s"))).drop("s").withColumn("expected", expected)
     chances = chances.withColumn("whole", F.floor(F.col("expected") + 1e-9)).withColumn("p", F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0)))
     chances = materialise(chances.withColumn("rank", F.when(F.col("p") > 1e-9, u / (1 - u) / (F.col("p") / (1 - F.col("p"))))), "chances")
 
     # Words of a source that are ranked before each document; a source's first total is its start.
     drawn = F.when(F.col("rank").isNotNull(), F.col("size")).otherwise(0)
-    order = F.struct("place", F.coalesce("rank", F.lit(float("inf"))).alias("rank"), "id")
+    order = F.struct("place", F.coalesce("rank", F.lit(float("inf"))).alias("rank"), "key")
     ranked = materialise(with_running_total(chances.withColumns({"order": order, "drawn": drawn}), "order", "drawn", "before"), "ranked")
     starts = ranked.groupBy(F.col("place").alias("p_")).agg(F.min("before").alias("start"), F.sum(F.col("whole") * F.col("size")).alias("certain"))
     starts = materialise(starts, "starts")
@@ -82,12 +92,21 @@ def mixing_plan(
     return (
         ranked.join(starts, F.col("place") == F.col("p_"))
         .withColumn("copies", F.col("whole") + extra)
-        .select(F.col("id").alias(id), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("key", F.col("id").alias(id), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
-def mix_sources(docs: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, each as often as ``mixing_plan`` takes it; documents that are not taken are left out."""
-    copies = mixing_plan(docs, id, **options).where("copies > 0").groupBy(F.col(id).alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.select(whole_row(docs), F.col(f"`{id}`").alias("id")).join(copies.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")))
+def mix_sources(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3, damping: float = 0.25, seed: int = 0
+) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mixing_plan`` takes it; documents that are not taken are left out.
+
+    Rows with a missing or shared id are told apart by their text and source. Rows that agree
+    in all three are copies: together they are returned as often as the plan takes them all.
+    """
+    plan = _plan(docs, id, text, source, weights, repeats, damping, seed)
+    copies = materialise(plan.groupBy(F.col("key").alias("_key")).agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 0"), "copies")
+    taken = docs.select(whole_row(docs), _key(id, text, source).alias("key")).join(copies.hint("shuffle_hash"), F.col("key") == F.col("_key"))
+    if not copies.where("_rows > 1").isEmpty():
+        taken = taken.where("_rows = 1").unionByName(taken.where("_rows > 1").dropDuplicates(["key"]))
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("row.*")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How byte-level tokenizers of this family part a text before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +37,24 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+#: The fast encoder's search for words overflows at about a million blanks in a row.
+_LONG_BLANK = re.compile(r"\s{100000}")
+
+
+@cache
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """The ids of a text by the tokenizer file ``path``, special tokens read as ordinary text."""
+    fast, plain = load_tokenizer(path), Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 100_000 and _LONG_BLANK.search(text):
+            return plain.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 def binary_lengths(n: int, longest: int) -> list[int]:
     """``n`` as a sum of powers of two, none above ``longest``, the largest first."""
     rest = n % longest
@@ -45,13 +66,15 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text"
 
     A document's tokens and the closing token ``end`` are cut into as many pieces
     of ``longest`` tokens (a power of two) as fit, then into the binary digits of
-    the rest. Sequences of equal length stand together and can be batched as they
-    are: nothing is padded and no sequence holds two documents.
+    the rest. The output is sorted by length, the longest first, so that sequences of
+    equal length stand together and can be batched as they are: nothing is padded and
+    no sequence holds two documents. Pieces of one length are spread over as many
+    partitions as they fill.
 
     Returns the id, start (the document's tokens before the piece), length,
     doc_tokens, ids (little-endian unsigned 32-bit integers), sequence_id and
     offset (the piece's place in its sequence). A null or empty text has the
-    closing token alone. ``tokenizer`` is the path of a byte-level tokenizer file
+    closing token alone; repeated rows are packed each. ``tokenizer`` is the path of a byte-level tokenizer file
     that every executor can read.
     """
     if longest < 1 or longest & (longest - 1):
@@ -60,18 +83,17 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text"
     tokenizer = os.fspath(tokenizer)
 
     def cut(batches):
-        encoding = load_tokenizer(tokenizer)
+        encode = encoder(tokenizer)
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 some = batch.slice(low, 500)
                 rows = []
                 for i, value in enumerate(some.column(1).to_pylist()):
-                    ids = np.array(encoding.encode_ordinary(value or ""), "<u4").tobytes() + closing
+                    ids = np.array(encode(value or ""), "<u4").tobytes() + closing
                     start = 0
                     for n in binary_lengths(len(ids) // 4, longest):
                         rows.append((n, i, start, len(ids) // 4, ids[4 * start : 4 * (start + n)]))
                         start += n
-                rows.sort(key=lambda row: -row[0])
                 n, at, start, total, ids = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0).take(pa.array(at)), pa.array(start), pa.array(n), pa.array(total), pa.array(ids, pa.binary())], [id, "start", "length", "doc_tokens", "ids"]
@@ -79,4 +101,6 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text"
 
     kind = docs.schema[id].dataType.simpleString()
     pieces = docs.select(F.col(f"`{id}`"), F.col(f"`{text}`")).mapInArrow(cut, f"`{id}` {kind}, start long, length long, doc_tokens long, ids binary")
+    order = [F.desc("length"), F.xxhash64("ids", "start"), F.col("start")]
+    pieces = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})

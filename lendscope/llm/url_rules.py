@@ -65,9 +65,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str
     keys = F.flatten(F.transform(ends, lambda h: F.transform(starts, lambda n: F.concat(h, F.lit(" "), h, F.substring(F.col("path"), F.lit(1), n)))))
     possible = F.filter(keys, lambda k: F.element_at(bloom, _block(k, blocks) + 1).bitwiseAND(_mask(k)) == _mask(k))
 
-    tried = urls.withColumn("key", F.explode_outer(possible)).join(listed.withColumnRenamed("host", "rule_host"), "key", "left")
+    tried = urls.withColumn("possible", possible)
+    hits = tried.where(F.size("possible") > 0).withColumn("key", F.explode("possible")).join(listed.withColumnRenamed("host", "rule_host"), "key", "left")
     best = F.max(F.when(F.col("rule").isNotNull(), F.struct(F.length("rule").alias("n"), F.length("rule_host").alias("m"), "rule", "verdict")))
-    judged = tried.groupBy("id", "url", "host", "path", "copies").agg(best.alias("best"))
+    judged = hits.groupBy("id", "url", "host", "path", "copies").agg(best.alias("best"))
+    misses = tried.where(F.size("possible") == 0).select("id", "url", "host", "path", "copies", F.lit(None).cast(judged.schema["best"].dataType).alias("best"))
+    judged = judged.unionByName(misses)
     return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         F.col("id").alias(id), "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )

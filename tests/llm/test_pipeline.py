@@ -40,3 +40,17 @@ def test_missing_and_shared_ids_drop_no_document(spark):
     docs = spark.createDataFrame([*copies, *rows], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([*rows, (None, texts[7])], docs.schema).collect()))
+
+
+def test_odd_documents_pass_all_stages(spark, small_dir):
+    """Missing ids and texts, empty and very long texts, and an empty table."""
+    import corpus_pipeline
+
+    docs = read_table(spark, small_dir, "documents").limit(60)
+    odd = docs.withColumns({"doc_id": F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")), "text": F.when(F.col("doc_id") % 7 == 0, F.lit(None)).when(F.col("doc_id") % 7 == 1, "").otherwise(F.col("text"))})
+    long = docs.limit(1).withColumn("text", F.repeat(F.lit("a long text "), 100_000))
+    for table in (odd.union(long), docs.limit(0)):
+        table = corpus_pipeline.materialise(table, "odd")
+        for name, stage in corpus_pipeline.STAGES:
+            table = corpus_pipeline.materialise(stage(spark, table, small_dir), "stage")
+            assert name == "packing" or table.columns == docs.columns

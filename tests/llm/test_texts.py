@@ -156,6 +156,31 @@ def test_packing_cuts_into_powers_of_two(docs, nothing):
     assert load_tokenizer(path).encode_ordinary(odd) == tokenizer.encode(odd, add_special_tokens=False).ids
 
 
+def test_packing_survives_endless_blanks_and_sorts_by_length(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, *(_text(random.Random(i), 3 * i) for i in range(200))]
+    pieces = pack(spark.createDataFrame(_rows(texts), SCHEMA).repartition(6), path).orderBy("sequence_id").collect()
+    lengths = [r.length for r in pieces]
+    assert lengths == sorted(lengths, reverse=True)
+    for i in (0, 1, 50):
+        mine = sorted((r for r in pieces if r.doc_id == i), key=lambda r: r.start)
+        assert np.frombuffer(b"".join(bytes(r.ids) for r in mine), "<u4").tolist() == tokenizer.encode(texts[i], add_special_tokens=False).ids + [0]
+
+
+def test_mix_with_missing_and_shared_ids(spark):
+    rng = random.Random(11)
+    rows = [(None if i % 3 == 0 else i // 2, _text(rng, rng.randint(1, 60)) if i % 50 else None, "en", "ab"[i % 5 > 0], 1, None, None, None) for i in range(600)]
+    docs = spark.createDataFrame([*rows, *rows[:30]], SCHEMA)
+    planned, mixed = mixing_plan(docs).agg({"copies": "sum", "taken": "sum"}).first(), mix_sources(docs).collect()
+    assert len(mixed) == planned["sum(copies)"]
+    assert sum(len((r.text or "").split()) for r in mixed) == planned["sum(taken)"]
+    given = Counter(docs.collect())
+    assert all(n <= 3 * given[row] for row, n in Counter(mixed).items()) and mix_sources(docs.limit(0)).isEmpty()
+
+
 def test_mix_meets_its_targets(spark, nothing):
     rng = random.Random(9)
     rows = _rows([None, ""] + [_text(rng, rng.randint(1, 60)) for _ in range(900)], ("a",) + ("b",) * 8 + (None,) * 3)
