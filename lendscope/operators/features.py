@@ -7,10 +7,12 @@ numbers they produce are applied to train and test alike as literals.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.quantiles import medians, percentiles
+from lendscope.operators.quantiles import medians, order_statistics
 
 # ---------------------------------------------------------------- home-loan derived features
 
@@ -91,21 +93,19 @@ def fit_sequential_caps(train: DataFrame, plan: dict[str, list[float]]) -> dict[
     """Upper caps applied in turn: each cap is the percentile of the column as already capped.
 
     ``plan`` maps a column to its percentiles in order, such as [0.99, 0.95, 0.90].
-    Each step is one exact-percentile pass over the training rows.
+    Capping keeps the order of values, so the value at a rank of a capped column is the
+    lesser of the cap and the value at that rank before. One search for all ranks is enough.
     """
-    caps: dict[str, list[float | None]] = {c: [] for c in plan}
-    current = train.select(*plan.keys())
-    steps = max(len(v) for v in plan.values())
-    for i in range(steps):
-        cols = [c for c, ps in plan.items() if i < len(ps)]
-        step: dict[str, float | None] = {}
-        for p in sorted({plan[c][i] for c in cols}):
-            same = [c for c in cols if plan[c][i] == p]
-            got = percentiles(current, same, [p])
-            step.update({c: got[c][0] for c in same})
-        for c in cols:
-            caps[c].append(step[c])
-        current = apply_caps(current, {c: [step[c]] for c in cols})
+    row = train.agg(*[F.count(c).alias(str(i)) for i, c in enumerate(plan)]).first()
+    counts = {c: row[str(i)] for i, c in enumerate(plan)}
+    places = {c: [p * (counts[c] - 1) for p in ps] for c, ps in plan.items() if counts[c]}
+    values = order_statistics(train, {c: [rank for at in ats for rank in (math.floor(at), math.ceil(at))] for c, ats in places.items()}, counts)
+    caps: dict[str, list[float | None]] = {c: [None] * len(ps) for c, ps in plan.items()}
+    for c, ats in places.items():
+        cap = math.inf
+        for i, at in enumerate(ats):
+            low, high = (min(values[c, rank], cap) for rank in (math.floor(at), math.ceil(at)))
+            caps[c][i] = cap = low + (at - math.floor(at)) * (high - low)
     return caps
 
 

@@ -69,16 +69,15 @@ def segment_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     test_raw = read_table(spark, data_dir, "segment_loans_test")
     both = C.tagged_union(train_raw, test_raw).withColumn("Dependents", C.recode_dependents())
     train = both.filter(F.col("source") == "train")
-    caps = FE.fit_sequential_caps(train, SEGMENT_CAPS)
     both = FE.fill_values(both, FE.fit_medians(train, SEGMENT_NUMERIC))
     both = FE.fill_values(both, FE.fit_modes(train, SEGMENT_TEXT))
-    both = FE.apply_caps(both, caps)
+    both = FE.apply_caps(both, FE.fit_sequential_caps(both.filter(F.col("source") == "train"), SEGMENT_CAPS))
     cats = FE.fit_categories([train_raw, test_raw], SEGMENT_TEXT)
     indicators = FE.one_hot_wide(cats)
     both = both.withColumns(indicators)
     names = SEGMENT_NUMERIC + list(indicators)
-    # Incomes would drown every other feature in a kernel's distances.
-    both = FE.apply_min_max(both, FE.fit_ranges(both.filter(F.col("source") == "train"), SEGMENT_NUMERIC))
+    # Incomes would drown every other feature in a kernel's distances. What never varies in training counts as 0 everywhere.
+    both = FE.apply_min_max(both, FE.fit_ranges(both.filter(F.col("source") == "train"), names))
     both = both.withColumn("features", array_to_vector(F.array(*[F.col(c).cast("double") for c in names])))
     both = both.withColumn("label", C.binary_label().cast("double"))
     return both, names

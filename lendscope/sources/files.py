@@ -1,9 +1,12 @@
 """File sources and sinks: JSON-lines application files with a quarantine for
-malformed lines, typed CSV training files, and CSV export."""
+malformed lines, typed CSV training files, CSV deliveries from several sources,
+and CSV export."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,11 +24,11 @@ def read_json_records(
     flag, and both results read their part back. The path must not exist yet.
     """
     read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    lines = spark.read.text(path).filter(F.trim("value") != "")
+    lines = spark.read.text(path).filter(F.col("value").rlike(r"\S"))
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     parsed = lines.select("value", F.from_json("value", read_schema, options).alias("record"))
     # An array of objects would parse as its first one.
-    malformed = ~F.ltrim("value").startswith("{") | F.col("record").isNull() | F.col(f"record.{CORRUPT}").isNotNull()
+    malformed = ~F.col("value").rlike(r"^\s*\{") | F.col("record").isNull() | F.col(f"record.{CORRUPT}").isNotNull()
     flagged = parsed.withColumn("malformed", malformed).select(
         *[F.col(f"record.`{c}`") for c in schema.fieldNames()], F.when(F.col("malformed"), F.col("value")).alias(CORRUPT), "malformed"
     )
@@ -39,26 +42,76 @@ def read_json_records(
 def read_typed_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, null_markers: tuple[str, ...] = ("NA",), multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header and a declared schema; empty fields and the
     null markers become null in every column. Text is not trimmed; ``multi_line``
-    allows line breaks within quoted text, at the price of unsplit files."""
+    allows line breaks within quoted text, at the price of unsplit files. All
+    files must have the same header; ``read_csv_deliveries`` reads others."""
     # Numbers are parsed from text so that any marker maps to null, not to a parse failure.
     # Columns are found by their names in the header, whatever their order.
     raw = (
         spark.read.option("header", True)
+        .option("enforceSchema", False)  # an error, rather than values under wrong names, where headers differ
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        missing = c.isNull() | (c == F.lit(""))
-        for marker in null_markers:
-            missing = missing | (c == F.lit(marker))
-        value = c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType)
-        cols.append(F.when(missing, F.lit(None).cast(f.dataType)).otherwise(value).alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*[_typed(F.col(f.name), f, null_markers).alias(f.name) for f in schema.fields])
+
+
+def _missing(text: Column, null_markers: tuple[str, ...]) -> Column:
+    return text.isNull() | text.isin("", *null_markers)
+
+
+def _typed(text: Column, field: T.StructField, null_markers: tuple[str, ...]) -> Column:
+    value = text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+    return F.when(~_missing(text, null_markers), value)
+
+
+MAX_HEADERS = 1000
+
+
+def read_csv_deliveries(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, staging_path: str, null_markers: tuple[str, ...] = ("NA",)
+) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files whose headers name, order and choose the columns differently.
+
+    Returns (rows, quarantine). Every value goes under the column that its own file's header
+    names; columns that a file lacks are null, others are dropped. Empty fields and the null
+    markers are null; text is not trimmed. A line with anything else in a number column, or with
+    too many or too few fields, is unreadable: it is kept as it is in the quarantine (file, line).
+
+    The first line of each file is its header. Quoted text may hold no line breaks, so large files
+    can be split. The parse runs once: its output is written to ``staging_path``, which must not
+    exist yet, and both results read their part back.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    headers = [row["header"] for row in first.select("header").distinct().limit(MAX_HEADERS + 1).collect()]
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"more than {MAX_HEADERS} different headers")
+
+    def parsed(header: str) -> Column:
+        """The target columns as text, and whether the number of fields is right."""
+        names = next(csv.reader([header]))
+        record = T.StructType([*[T.StructField(f"c{i}", T.StringType()) for i in range(len(names))], T.StructField(CORRUPT, T.StringType())])
+        options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        fields = F.from_csv("value", F.lit(record.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " ")), options)
+        found = [fields[f"c{names.index(f.name)}"] if f.name in names else F.lit(None).cast("string") for f in schema.fields]
+        return F.struct(*[c.alias(f"t{i}") for i, c in enumerate(found)], fields[CORRUPT].isNull().alias("whole"))
+
+    texts = F.lit(None)
+    for header in headers:
+        texts = F.when(F.col("header") == header, parsed(header)).otherwise(texts)
+    rows = lines.join(first, "file_path").where((F.col("value") != F.col("header")) & F.col("value").rlike(r"\S")).withColumn("texts", texts)
+    typed = {f.name: _typed(F.col(f"texts.t{i}"), f, null_markers) for i, f in enumerate(schema.fields)}
+    unread = ~F.col("texts.whole")
+    for i, f in enumerate(schema.fields):
+        unread = unread | (~_missing(F.col(f"texts.t{i}"), null_markers) & typed[f.name].isNull())
+    flagged = rows.select(F.struct(*[value.alias(name) for name, value in typed.items()]).alias("row"), F.struct(F.col("file_path").alias("file"), F.col("value").alias("line")).alias("kept"), unread.alias("unread"))
+    parts = flagged.select(F.when(~F.col("unread"), F.col("row")).alias("row"), F.when(F.col("unread"), F.col("kept")).alias("kept"), "unread")
+    parts.write.partitionBy("unread").parquet(staging_path)
+    back = spark.read.schema(parts.schema).parquet(staging_path)
+    return back.where(~F.col("unread")).select("row.*"), back.where("unread").select("kept.*")
 
 
 _CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}

@@ -7,6 +7,7 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendscope.plans import applications as A
 from lendscope.plans.common import data_key, folder_key, load_scoring_inputs, run_date
@@ -14,7 +15,7 @@ from lendscope.plans.portfolio import decision_store_append, portfolio_snapshot
 from lendscope.schemas import APPLICATION_SCHEMA, HOME_LOAN_SCHEMA
 from lendscope.session import latest_version, work_path
 from lendscope.sources import decision_store as store
-from lendscope.sources.files import read_csv_export, read_json_records, read_typed_csv, write_csv
+from lendscope.sources.files import read_csv_deliveries, read_csv_export, read_json_records, read_typed_csv, write_csv
 from lendscope.sources.tables import read_table
 from lendscope.plans import streaming
 from lendscope.streaming.status_stream import latest_counts, start_status_counts
@@ -172,3 +173,28 @@ def test_data_key_follows_the_files(spark, tmp_path):
     assert data_key(spark, str(tmp_path), "t") == before
     spark.range(5).write.mode("append").parquet(str(tmp_path / "t.parquet"))
     assert data_key(spark, str(tmp_path), "t") != before
+
+
+def test_deliveries_are_read_by_their_own_headers(spark, tmp_path):
+    """Made-up deliveries: turned and quoted headers, missing and extra columns, unreadable lines."""
+    (tmp_path / "a.csv").write_text('id,x,t\n1,2.5, a \n2,NA,\n3,much,b\n4,1\n')
+    (tmp_path / "b.csv").write_text('t,"x",id\n"c, ""d""",20.5,3\n\n')
+    (tmp_path / "c.csv").write_text("id,remark\n7,x\n7.5,y\n8,NA\n")
+    files = [str(tmp_path / f"{name}.csv") for name in "abc"]
+    rows, kept = read_csv_deliveries(spark, files, T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType()), T.StructField("t", T.StringType())]), str(tmp_path / "staged"))
+    assert sorted(map(tuple, rows.collect())) == [(1, 2.5, " a "), (2, None, None), (3, 20.5, 'c, "d"'), (7, None, None), (8, None, None)]
+    assert sorted((r["file"][-5:], r["line"]) for r in kept.collect()) == [("a.csv", "3,much,b"), ("a.csv", "4,1"), ("c.csv", "7.5,y")]
+
+
+def test_differing_headers_are_an_error_in_one_delivery(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,x\n1,2.5\n")
+    (tmp_path / "b.csv").write_text("x,id\n20.5,3\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType())])
+    with pytest.raises(Exception, match="(?i)header"):
+        read_typed_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], schema).collect()
+
+
+def test_json_objects_may_follow_tabs(spark, tmp_path):
+    (tmp_path / "lines.json").write_text('\t{"id": 1}\n \t \n[{"id": 2}]\n')
+    records, kept = read_json_records(spark, str(tmp_path / "lines.json"), T.StructType([T.StructField("id", T.LongType())]), str(tmp_path / "staged"))
+    assert [r["id"] for r in records.collect()] == [1] and [r["line"] for r in kept.collect()] == ['[{"id": 2}]']
