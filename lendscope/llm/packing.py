@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lendscope.llm.tables import materialise
+
 #: How byte-level tokenizers of this family part a text before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -101,6 +103,7 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text"
 
     kind = docs.schema[id].dataType.simpleString()
     pieces = docs.select(F.col(f"`{id}`"), F.col(f"`{text}`")).mapInArrow(cut, f"`{id}` {kind}, start long, length long, doc_tokens long, ids binary")
+    pieces = materialise(pieces, "pieces")  # sorting into ranges reads them twice
     order = [F.desc("length"), F.xxhash64("ids", "start"), F.col("start")]
     pieces = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
