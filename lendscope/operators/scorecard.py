@@ -149,3 +149,20 @@ def with_credit_score(df: DataFrame, points: dict[str, float]) -> DataFrame:
             "credit_score_fell_back": F.col("bins_fell_back"),
         }
     )
+
+
+def with_score_reasons(df: DataFrame, points: dict[str, float], most: int = 4, semantics: str = "served") -> DataFrame:
+    """Add ``reasons``, the characteristics that cost an application the most points, and ``lost_points``.
+
+    A characteristic is the part of a bin's name before the colon. It costs the points of
+    its best bin less those of the application's active bins. Needs ``bins`` and
+    ``bins_fell_back``; both lists are empty on fallback.
+    """
+    characteristics: dict[str, dict[str, float]] = {}
+    for name, _ in bin_predicates(semantics):
+        characteristics.setdefault(name.partition(":")[0], {})[name] = points.get(name, 0.0)
+    # Sorted by what is gained, so the greatest loss comes first and ties follow by name.
+    gained = [F.struct((sum_over_names(F.col("bins"), own) - F.lit(max(own.values()))).alias("gain"), F.lit(c).alias("name")) for c, own in characteristics.items()]
+    costly = F.slice(F.array_sort(F.filter(F.array(*gained), lambda g: g["gain"] < 0)), 1, most)
+    costly = F.when(~F.col("bins_fell_back"), costly).otherwise(F.slice(costly, 1, 0))
+    return df.withColumns({"reasons": F.transform(costly, lambda g: g["name"]), "lost_points": F.transform(costly, lambda g: -g["gain"])})

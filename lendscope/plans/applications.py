@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import rules as R
 from lendscope.operators.applications import one_per_application, reject_reasons, validate
+from lendscope.operators.coefficients import scorecard_points
 from lendscope.operators.history import with_applicant_history, worsened
 from lendscope.operators.risk import (
     delinquency_features,
@@ -25,11 +26,11 @@ from lendscope.operators.risk import (
     with_pd_v2,
     with_segment_eligibility,
 )
-from lendscope.operators.scorecard import with_credit_score, with_scorecard_bins
+from lendscope.operators.scorecard import with_credit_score, with_score_reasons, with_scorecard_bins
 from lendscope.plans.common import load_scoring_inputs, run_date, write_and_read
 from lendscope.functions import age_in_years
 from lendscope.schemas import APPLICATION_SCHEMA, ASSESSMENT_NAMES
-from lendscope.sources import read_applications
+from lendscope.sources import read_applications, read_table
 
 KEY = "application_id"
 
@@ -137,6 +138,13 @@ def credit_score(spark: SparkSession, data_dir: str, semantics: str = "served")
     return _distinct(apps.withColumnRenamed("credit_score_fell_back", "fell_back"), ["credit_score", "fell_back"])
 
 
+def credit_score_reasons(spark: SparkSession, data_dir: str, most: int = 4) -> DataFrame:
+    """The characteristics that cost each application the most scorecard points."""
+    points = scorecard_points(read_table(spark, data_dir, "scorecard"))
+    scored = with_credit_score(with_scorecard_bins(read_applications(spark, data_dir)), points)
+    return _distinct(with_score_reasons(scored, points, most), ["credit_score", "reasons", "lost_points"])
+
+
 def loss_given_default(spark: SparkSession, data_dir: str, semantics: str = "served") -> DataFrame:
     apps = with_loss_given_default(read_applications(spark, data_dir), semantics)
     return _distinct(

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from lendscope.operators.history import SEVERITY, with_applicant_history, worsened
+from lendscope.operators.scorecard import bin_predicates
 from lendscope.plans import applications as A
 from lendscope.plans import portfolio as P
 from lendscope.sources import read_applications, read_table
@@ -135,3 +136,21 @@ def test_stress_raises_losses_from_the_report(spark, small_dir, valid):
     # The changed values themselves: the same applications with them written in.
     unchanged = {(r["scenario"], r["grade"]): r["expected_loss"] for r in P.loss_stress_test(spark, small_dir, income_factor=1.0, rate_rise=0.0).collect()}
     assert all(value == pytest.approx(report[grade]) for (_, grade), value in unchanged.items())
+
+
+def test_score_reasons_name_the_greatest_losses(spark, small_dir):
+    points = defaultdict(float)
+    for r in read_table(spark, small_dir, "scorecard").collect():
+        points[r["feature_name"]] += r["score_final"]
+    best = defaultdict(lambda: -math.inf)
+    for name, _ in bin_predicates():
+        best[name.partition(":")[0]] = max(best[name.partition(":")[0]], points.get(name, 0.0))
+    bins = {r["application_id"]: r for r in A.scorecard_bins(spark, small_dir).collect()}
+    scores = {r["application_id"]: r["credit_score"] for r in A.credit_score(spark, small_dir).collect()}
+    found = A.credit_score_reasons(spark, small_dir).collect()
+    assert len(found) == len(bins)
+    for r in found:
+        lost = {c: top - sum(points.get(b, 0.0) for b in bins[r["application_id"]]["bins"] if b.startswith(f"{c}:")) for c, top in best.items()}
+        want = [] if bins[r["application_id"]]["fell_back"] else sorted((-x, c) for c, x in lost.items() if x > 1e-9)[:4]
+        assert r["lost_points"] == pytest.approx([-x for x, _ in want]) and r["credit_score"] == scores[r["application_id"]]
+        assert r["reasons"] == [c for _, c in want]
