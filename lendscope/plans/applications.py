@@ -15,6 +15,7 @@ from lendscope.operators import rules as R
 from lendscope.operators.applications import one_per_application, reject_reasons, validate
 from lendscope.operators.coefficients import scorecard_points
 from lendscope.operators.history import with_applicant_history, worsened
+from lendscope.operators.rings import application_rings
 from lendscope.operators.risk import (
     delinquency_features,
     with_assessment,
@@ -253,3 +254,8 @@ def worsening_applicants(spark: SparkSession, data_dir: str, as_of: str | None =
     decided = early_warning(read_applications(spark, data_dir), inputs, run_date(spark, as_of), semantics)
     alerts, _ = write_and_read(worsened(_distinct(decided, ["submitted_at", "pan", "status"])), spark, "worsening_applicants")
     return alerts
+
+
+def linked_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ring of applications, tied together by shared PANs or mobile numbers, that each application is in."""
+    return application_rings(one_per_application(read_applications(spark, data_dir).select(KEY, "pan", "mobile")))
