@@ -26,10 +26,15 @@ from lendscope.schemas import DELINQUENCY_FEATURES, DELINQUENCY_LABEL
 from lendscope.sources import read_table
 
 
+def home_loan_inputs(loans: DataFrame) -> DataFrame:
+    """Home-loan rows as the models read them: sentinels to null, derived features added."""
+    return FE.home_loan_features(C.sentinel_to_null(loans))
+
+
 def home_loan_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(training rows with label, test rows) after cleaning and feature derivation."""
-    train = FE.home_loan_features(C.sentinel_to_null(C.exclude_known_bad_rows(read_table(spark, data_dir, "home_loans"))))
-    test = FE.home_loan_features(C.sentinel_to_null(read_table(spark, data_dir, "home_loans_test")))
+    train = home_loan_inputs(C.exclude_known_bad_rows(read_table(spark, data_dir, "home_loans")))
+    test = home_loan_inputs(read_table(spark, data_dir, "home_loans_test"))
     return train.withColumn("label", F.col("TARGET").cast("double")), test
 
 
