@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.quantiles import medians, order_statistics
+from lendscope.operators.ranking import with_row_number
 
 # ---------------------------------------------------------------- home-loan derived features
 
@@ -158,27 +159,34 @@ def fit_categories(frames: list[DataFrame], columns: list[str]) -> dict[str, lis
     distinct = allv.filter(F.col("v").isNotNull()).distinct()
     rows = distinct.limit(MAX_CATEGORIES + 1).collect()
     if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; one-hot encoding would not be sensible")
+        raise ValueError(f"more than {MAX_CATEGORIES} categories; too many for a column each, see one_hot_long")
     cats: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         cats[r["c"]].append(r["v"])
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in cats.items()}
 
 
-def one_hot_long(df: DataFrame, key: str, categories: dict[str, list[str]], extra: list[str] = ()) -> DataFrame:
-    """Long-form indicators: one row per key and kept category (the first dropped)."""
-    entries = []
-    for c, cats in categories.items():
-        for cat in cats[1:]:
-            entries.append(
-                F.struct(
-                    F.lit(f"{c}_{cat}").alias("feature"),
-                    F.when(F.col(c).eqNullSafe(F.lit(cat)), F.lit(1)).otherwise(F.lit(0)).alias("value"),
-                )
-            )
-    if not entries:
-        return df.select(key, *extra, F.lit(None).cast("string").alias("feature"), F.lit(None).cast("int").alias("value")).limit(0)
-    return df.select(key, *extra, F.explode(F.array(*entries)).alias("e")).select(key, *extra, "e.feature", "e.value")
+def one_hot_long(df: DataFrame, key: str, columns: list[str], extra: list[str] = (), block: int = 1000) -> DataFrame:
+    """Long-form indicators: one row for each row of ``df`` and category of ``columns``, the first of each column dropped.
+
+    Categories are the distinct non-null values, in code-point order. However many there are,
+    they stay a table: blocks of ``block`` categories, which every row is joined with. Spark
+    broadcasts them if they are few. If not, each block meets the rows in equal shares.
+    """
+    shares = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("category")) for c in columns]
+    found = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where("category is not null").distinct()
+    numbered = with_row_number(found, ["column", "category"], "_n")
+    first = numbered.groupBy("column").agg(F.min("_n").alias("_n"))
+    kept = numbered.join(F.broadcast(first), ["column", "_n"], "left_anti")
+    blocks = kept.groupBy(F.floor(F.col("_n") / block).alias("_block")).agg(F.collect_list(F.struct("column", "category")).alias("_categories"))
+    blocks = blocks.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+
+    rows = df.select(key, *extra, F.map_from_entries(F.array(*entries)).alias("_values"), F.pmod(F.hash(key), F.lit(shares)).alias("_share"))
+    rows = rows.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(numbered.count() // block).cast("long"))))
+    each = rows.join(blocks, ["_block", "_share"]).select(key, *extra, "_values", F.explode("_categories").alias("e"))
+    holds = F.col("_values")[F.col("e.column")].eqNullSafe(F.col("e.category"))
+    return each.select(key, *extra, F.concat_ws("_", "e.column", "e.category").alias("feature"), holds.cast("int").alias("value"))
 
 
 def one_hot_wide(categories: dict[str, list[str]]) -> dict[str, Column]:

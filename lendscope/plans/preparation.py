@@ -67,10 +67,7 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = read_table(spark, data_dir, "segment_loans")
-    test = read_table(spark, data_dir, "segment_loans_test")
-    cats = FE.fit_categories([train, test], SEGMENT_TEXT_COLUMNS)
-    return FE.one_hot_long(C.tagged_union(train, test), "Loan_ID", cats, extra=["source"])
+    return FE.one_hot_long(segment_tables(spark, data_dir), "Loan_ID", SEGMENT_TEXT_COLUMNS, extra=["source"])
 
 
 def home_loan_preprocessor(train: DataFrame, exclude: tuple[str, ...] = ("SK_ID_CURR", "TARGET")) -> ColumnPreprocessor:

@@ -34,7 +34,7 @@ from lendscope.plans import modelling, profiling
 from lendscope.plans.common import data_key, for_training
 from lendscope.plans.inputs import credit_frames, credit_preprocessing, home_loan_frames, home_loan_preprocessing, segment_frame
 from lendscope.schemas import DELINQUENCY_FEATURES, DELINQUENCY_LABEL
-from lendscope.session import checkpoint_root, fresh_path, latest_version, new_version, path_exists, publish, work_path
+from lendscope.session import checkpoint_root, fresh_path, latest_version, new_version, publish, work_path
 from lendscope.sources import read_table
 
 HOME_LOAN_MODELS = {
@@ -194,12 +194,14 @@ def default_model_training(spark: SparkSession, data_dir: str, seed: int = 42, r
     }
 
     def finish(name: str) -> None:
-        if not path_exists(spark, f"{run}/{name}/_SUCCESS"):
-            stages[name]().write.mode("overwrite").parquet(f"{run}/{name}")  # replaces what an attempt that broke off left there
+        if latest_version(spark, f"{run}/{name}") is None:  # attempts that broke off stay beside the new one
+            version = new_version(f"{run}/{name}")
+            stages[name]().write.parquet(version)
+            publish(spark, version)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(finish, stages))
-    return spark.read.parquet(f"{run}/predictions")
+    return spark.read.parquet(latest_version(spark, f"{run}/predictions"))
 
 
 def scorecard_training(spark: SparkSession, data_dir: str, lowest: float = 300.0, highest: float = 850.0, seed: int = 42) -> DataFrame:
