@@ -29,7 +29,7 @@ def stream_status_counts(spark: SparkSession, data_dir: str, as_of: str | None =
     files that are new and continues the counts.
     """
     inputs = load_scoring_inputs(spark, data_dir, with_states=True)
-    base = state_path or _state_path(spark, "status_stream", data_dir)
+    base = state_path or _state_path(spark, "status_counts", data_dir)
     query = start_status_counts(
         spark,
         _feed(data_dir),
@@ -50,7 +50,7 @@ def stream_assessment(spark: SparkSession, data_dir: str, as_of: str | None = No
     its status, and is appended once to the decision log.
     """
     inputs = load_scoring_inputs(spark, data_dir, with_states=True)
-    base = state_path or _state_path(spark, "decision_stream", data_dir)
+    base = state_path or _state_path(spark, "stream_decisions", data_dir)
     query = start_decision_log_stream(
         spark,
         _feed(data_dir),
@@ -61,4 +61,4 @@ def stream_assessment(spark: SparkSession, data_dir: str, as_of: str | None = No
         checkpoint_path=f"{base}/checkpoint",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/log")
+    return spark.read.parquet(f"{base}/log").drop("batch")

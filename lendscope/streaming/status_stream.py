@@ -1,23 +1,24 @@
 """Continuous early warning: each arriving application gets its status, and the
 portfolio counts per status are kept up to date.
 
-The stream reads application files as they land, drops redelivered copies with
-a stateful de-duplication on the application id (so restarts and redeliveries
-change no count), assigns the status with the same stateless operators as the
-batch job, and keeps four running counters in a global streaming aggregate.
-Each micro-batch adds its counts under its number; the checkpoint holds the
-de-duplication and counter state, so a restarted query continues the counts.
+The streams keep no state: which applications are known already is looked up in the
+log of decisions that they write. So redelivered copies change nothing, however late
+they come, and memory does not grow with the applications ever seen. A batch that a
+restart repeats finds what it had logged before and adds only the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.portfolio import STATUSES
 from lendscope.plans.applications import early_warning
 from lendscope.plans.common import ScoringInputs
-from lendscope.schemas import APPLICATION_SCHEMA
+from lendscope.schemas import APPLICATION_SCHEMA, ASSESSMENT_NAMES, REQUEST_FIELD_NAMES
+from lendscope.session import path_exists
 
 
 def application_stream(
@@ -32,10 +33,22 @@ def application_stream(
     return reader.parquet(folder)
 
 
-def stream_decisions(apps: DataFrame, inputs: ScoringInputs, as_of) -> DataFrame:
-    """(application_id, status) per distinct arriving application."""
-    distinct = apps.dropDuplicates(["application_id"])
-    return early_warning(distinct, inputs, as_of).select("application_id", "status")
+def log_new_decisions(batch: DataFrame, batch_id: int, decide: Callable[[DataFrame], DataFrame], log_path: str) -> None:
+    """Append what ``decide`` makes of the applications in ``batch`` that the log does not hold yet.
+
+    Ids mostly grow with time, so the range of the batch's ids lets Parquet skip most of the log.
+    """
+    spark = batch.sparkSession
+    new = batch.dropDuplicates(["application_id"])
+    if path_exists(spark, log_path):
+        least, greatest = batch.agg(F.min("application_id"), F.max("application_id")).first()
+        known = _log(spark, log_path, "application_id long").where(F.col("application_id").between(least, greatest))
+        new = new.join(known.select("application_id"), "application_id", "left_anti")
+    decide(new).withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(log_path)
+
+
+def _log(spark: SparkSession, log_path: str, columns: str) -> DataFrame:
+    return spark.read.schema(f"{columns}, batch long").parquet(log_path)
 
 
 def running_counts(decisions: DataFrame) -> DataFrame:
@@ -55,22 +68,37 @@ def start_status_counts(
 ):
     """Start the counting query; each batch adds the running counts to ``counts_path`` under its number.
 
-    ``latest_counts`` reads the last complete ones, so readers never meet a gap. A batch
-    that a restart repeats adds the same counts again.
+    A batch's counts are those of the batch before and of what the log holds under its own
+    number. ``latest_counts`` reads the last complete ones, so readers never meet a gap. A
+    batch that a restart repeats adds the same counts again.
     """
-    counts = running_counts(stream_decisions(application_stream(spark, folder, file_glob), inputs, as_of))
+    log_path = f"{counts_path}_log"
+
+    def decide(apps: DataFrame) -> DataFrame:
+        return early_warning(apps, inputs, as_of).select("application_id", "status")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("append").parquet(f"{counts_path}/batch={batch_id}")
+        log_new_decisions(batch, batch_id, decide, log_path)
+        counts = running_counts(_log(batch.sparkSession, log_path, "status string").where(F.col("batch") == batch_id))
+        if path_exists(batch.sparkSession, counts_path):
+            both = counts.unionByName(latest_counts(batch.sparkSession, counts_path, before=batch_id))
+            counts = both.agg(*[F.sum(c).alias(c) for c in counts.columns])
+        counts.coalesce(1).write.mode("append").parquet(f"{counts_path}/batch={batch_id}")
+
+    return _start(application_stream(spark, folder, file_glob), publish, checkpoint_path, available_now)
+
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
+def _start(apps: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_path: str, available_now: bool):
+    writer = apps.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The counts of the last batch that ``start_status_counts`` published."""
+def latest_counts(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame:
+    """The counts of the last batch that ``start_status_counts`` published, or of the last one ``before`` a batch."""
     counts = spark.read.parquet(counts_path)
+    if before is not None:
+        counts = counts.where(F.col("batch") < before)
     return counts.join(counts.agg(F.max("batch").alias("batch")), "batch").drop("batch").distinct()
 
 
@@ -84,24 +112,24 @@ def start_decision_log_stream(
     checkpoint_path: str,
     available_now: bool = True,
 ):
-    """Append one decision per new application to a parquet decision log (append mode).
+    """Append one decision per new application to a parquet decision log.
 
-    The decision carries identity, the request and the result as structs, and the
-    status; redelivered copies are dropped by the stateful de-duplication, so each
-    application is logged once, across restarts too.
+    The decision carries identity, the request and the result as structs, the status, and
+    the number of the batch that brought it. Each application is logged once, across restarts too.
     """
-    from lendscope.schemas import ASSESSMENT_NAMES, REQUEST_FIELD_NAMES
-
-    distinct = application_stream(spark, folder, file_glob).dropDuplicates(["application_id"])
-    decided = early_warning(distinct, inputs, as_of).select(
-        "application_id",
-        "pan",
-        "first_name",
-        "last_name",
-        F.struct(*[F.col(c) for c in REQUEST_FIELD_NAMES]).alias("input_data"),
-        F.struct(*[F.col(c) for c in ASSESSMENT_NAMES]).alias("result_data"),
-        "status",
-    )
-    writer = decided.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(log_path)
+
+    def decide(apps: DataFrame) -> DataFrame:
+        return early_warning(apps, inputs, as_of).select(
+            "application_id",
+            "pan",
+            "first_name",
+            "last_name",
+            F.struct(*REQUEST_FIELD_NAMES).alias("input_data"),
+            F.struct(*ASSESSMENT_NAMES).alias("result_data"),
+            "status",
+        )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log_new_decisions(batch, batch_id, decide, log_path)
+
+    return _start(application_stream(spark, folder, file_glob), append, checkpoint_path, available_now)

@@ -18,7 +18,7 @@ from lendscope.sources import decision_store as store
 from lendscope.sources.files import read_csv_deliveries, read_csv_export, read_json_records, read_typed_csv, write_csv
 from lendscope.sources.tables import read_table
 from lendscope.plans import streaming
-from lendscope.streaming.status_stream import latest_counts, start_status_counts
+from lendscope.streaming.status_stream import latest_counts, log_new_decisions, start_status_counts
 
 from compare import assert_same_rows, rows_of_spark
 
@@ -126,6 +126,31 @@ def test_registered_stream_continues_over_a_growing_folder(spark, small_dir, tmp
     assert streaming.stream_status_counts(spark, str(tmp_path)).first()["overall_count"] == apps.count()
 
 
+def test_log_takes_each_application_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+
+    def arrive(ids, batch):
+        apps = spark.createDataFrame([(i, f"pan {i}") for i in ids], "application_id long, pan string")
+        log_new_decisions(apps, batch, lambda new: new.withColumn("status", F.lit("Credit Worthy")), log)
+
+    def logged():
+        return sorted((r["application_id"], r["batch"]) for r in spark.read.parquet(log).collect())
+
+    arrive([], 0)
+    arrive([5, 1, 5], 1)
+    arrive([7], 2)  # a batch that broke off after one of its rows
+    arrive([7, 8, 1, 9, 9], 2)
+    assert logged() == [(1, 1), (5, 1), (7, 2), (8, 2), (9, 2)]
+    for batch in range(3, 8):  # copies that come much later
+        arrive([batch * 100, 1, 9], batch)
+    assert logged()[5:] == [(batch * 100, batch) for batch in range(3, 8)]
+
+
+def test_streams_keep_no_state(spark, small_dir, tmp_path):
+    streaming.stream_status_counts(spark, small_dir, state_path=str(tmp_path))
+    assert (tmp_path / "checkpoint" / "commits").is_dir() and not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_csv_export_keeps_odd_text(spark, tmp_path):
     rows = [(1, " a ", 1.5), (2, "", None), (3, None, -0.0), (4, 'line\nbreak, "quoted"', 1e-9)]
     df = spark.createDataFrame(rows, "id int, name string, x double")
