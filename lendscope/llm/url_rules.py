@@ -8,12 +8,14 @@ hits go on to the join with the list, which removes the filter's false positives
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BITS = 4  # set for each key
 _KEYS_PER_BLOCK = 4
-_MAX_BLOCKS = 1 << 16  # half a megabyte; longer lists only send more URLs to the join
+_MAX_BLOCKS = 1 << 21  # 16 megabytes for 8 million keys; still longer lists only send more URLs to the join
 
 
 def url_host(url: Column) -> Column:
@@ -40,6 +42,14 @@ def _mask(key: Column) -> Column:
     return mask
 
 
+def possibly_listed(listed: DataFrame) -> Callable[[Column], Column]:
+    """A test of keys that is true for every ``key`` in ``listed`` and for few others: the blocked Bloom filter."""
+    blocks = min(_MAX_BLOCKS, max(1, -(-listed.count() // _KEYS_PER_BLOCK)))
+    filled = {r["b"]: r["bits"] for r in listed.groupBy(_block(F.col("key"), blocks).alias("b")).agg(F.bit_or(_mask(F.col("key"))).alias("bits")).collect()}
+    bloom = F.split(F.lit(",".join(str(filled.get(b, 0)) for b in range(blocks))), ",").cast("array<bigint>")
+    return lambda key: F.element_at(bloom, _block(key, blocks) + 1).bitwiseAND(_mask(key)) == _mask(key)
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str = "url", default: str = "allow") -> DataFrame:
     """The id, host, path, rule and verdict of every row of ``pages``.
 
@@ -51,10 +61,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str
     twice with different verdicts, the last in alphabetical order counts.
     """
     listed = rules.groupBy(F.concat("host", "path").alias("key"), "host").agg(F.max("verdict").alias("verdict")).select(F.concat_ws(" ", "host", "key").alias("key"), "host", "verdict", F.col("key").alias("rule"))
-    size = listed.count()
-    blocks = min(_MAX_BLOCKS, max(1, -(-size // _KEYS_PER_BLOCK)))
-    filled = {r["b"]: r["bits"] for r in listed.groupBy(_block(F.col("key"), blocks).alias("b")).agg(F.bit_or(_mask(F.col("key"))).alias("bits")).collect()}
-    bloom = F.split(F.lit(",".join(str(filled.get(b, 0)) for b in range(blocks))), ",").cast("array<bigint>")
     # Path lengths that occur in the list, so that only beginnings of those lengths are looked up.
     lengths = sorted(r["n"] for r in rules.select(F.length("path").alias("n")).distinct().collect())
 
@@ -63,7 +69,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str
     ends = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> substring_index(host, '.', -i))")
     starts = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path"))
     keys = F.flatten(F.transform(ends, lambda h: F.transform(starts, lambda n: F.concat(h, F.lit(" "), h, F.substring(F.col("path"), F.lit(1), n)))))
-    possible = F.filter(keys, lambda k: F.element_at(bloom, _block(k, blocks) + 1).bitwiseAND(_mask(k)) == _mask(k))
+    possible = F.filter(keys, possibly_listed(listed))
 
     tried = urls.withColumn("possible", possible)
     hits = tried.where(F.size("possible") > 0).withColumn("key", F.explode("possible")).join(listed.withColumnRenamed("host", "rule_host"), "key", "left")

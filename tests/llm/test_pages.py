@@ -2,8 +2,10 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from lendscope.llm.languages import identify_languages, train_languages
-from lendscope.llm.url_rules import judge_urls
+from lendscope.llm.url_rules import judge_urls, possibly_listed
 from lendscope.llm.warc import read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, host string, rule string, digest string"
@@ -32,6 +34,15 @@ def test_url_rules_equal_a_direct_search(spark):
     assert judge_urls(pages.limit(0), spark.createDataFrame([], "host string, path string, verdict string")).count() == 0
 
 
+def test_a_million_url_rules_still_filter(spark):
+    keys = spark.range(1_000_000).selectExpr("concat('site', id, '.example /') AS key").cache()
+    test = possibly_listed(keys)
+    assert keys.where(~test(F.col("key"))).isEmpty()
+    others = spark.range(100_000).selectExpr("concat('other', id, '.example /') AS key")
+    assert others.where(test(F.col("key"))).count() < 2_000
+    keys.unpersist()
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>" + "né " * 200
     html = [None, "", "short", "short", long, long, long + "x", "a\r\n\r\nb" * 40, "b" * 3_000_000]
@@ -76,8 +87,6 @@ def test_languages_fuse_text_markup_and_host(spark):
 
 
 def test_a_rare_language_is_known_in_a_large_table(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     from lendscope.llm.jobs import page_languages
 
     rare = F.col("doc_id") % 20_000 == 7
