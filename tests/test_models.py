@@ -162,3 +162,14 @@ def test_scoring_rejects_unknown_model_before_reading(spark):
 
     with pytest.raises(ValueError):
         home_loan_scoring(spark, "/nonexistent/folder", "LGBM")
+
+
+def test_stumps_do_not_depend_on_partitions(synthetic, monkeypatch):
+    from lendscope.models import boosted_trees
+
+    data = _vector(synthetic)
+    one = AdaBoostStumps(rounds=12, checkpointInterval=5).fit(data)._stats()["stumps"]
+    monkeypatch.setattr(boosted_trees, "_ROWS", 400)
+    many = AdaBoostStumps(rounds=12, checkpointInterval=5).fit(data)._stats()["stumps"]
+    assert [s["threshold"] for s in one] == [s["threshold"] for s in many] and len(many) == 12
+    assert np.allclose([s["left"] for s in one], [s["left"] for s in many])
