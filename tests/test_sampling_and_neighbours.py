@@ -135,3 +135,16 @@ def test_stratified_hash_folds_balance_classes(labelled):
     for _, g in out.groupby("y"):
         sizes = g.groupby("fold").size()
         assert sizes.max() - sizes.min() <= 1 and len(sizes) == 5
+
+
+def test_a_bucket_hands_on_no_more_than_k_neighbours():
+    import pyarrow as pa
+
+    from lendscope.operators.neighbours import _search
+
+    points = np.random.default_rng(6).integers(0, 4, (900, 2)).astype(float)  # many equal distances
+    queries = pa.table({"q_key": range(900), "q_v": points.tolist(), "kth_d2": [np.inf] * 900})
+    found = _search(5, True)(queries, pa.table({"r_key": range(900), "r_v": points.tolist()})).to_pandas()
+    assert len(found) == 5 * 900
+    want = _brute(dict(enumerate(points[:50])), dict(enumerate(points)), 5, exclude_self=True)
+    assert found[found.q_key < 50].groupby("q_key").r_key.apply(list).to_dict() == want
