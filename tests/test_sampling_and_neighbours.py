@@ -6,11 +6,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators import sampling as S
-from lendscope.operators.neighbours import approx_knn, exact_knn
+from lendscope.operators.neighbours import _nearby, approx_knn, exact_knn
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +149,11 @@ def test_a_bucket_hands_on_no_more_than_k_neighbours():
     assert len(found) == 5 * 900
     want = _brute(dict(enumerate(points[:50])), dict(enumerate(points)), 5, exclude_self=True)
     assert found[found.q_key < 50].groupby("q_key").r_key.apply(list).to_dict() == want
+
+
+def test_each_curve_sends_on_its_nearest_references_only():
+    refs = pa.table({"r_key": list(range(90)) + [0], "r_v": [[float(i)] for i in range(90)] + [[0.0]], "b": [i // 30 for i in range(90)] + [0]})
+    queries = pa.table({"q_key": [7, 8], "q_v": [[0.0], [59.4]], "b": [0, 2]})
+    found = _nearby(3)(queries, refs).to_pylist()
+    assert [r["r_key"] for r in found if r["q_key"] == 7] == [0, 1, 2]  # a copy counts once
+    assert [r["r_key"] for r in found if r["q_key"] == 8] == [59, 60, 58]
