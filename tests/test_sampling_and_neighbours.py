@@ -151,6 +151,17 @@ def test_a_bucket_hands_on_no_more_than_k_neighbours():
     assert found[found.q_key < 50].groupby("q_key").r_key.apply(list).to_dict() == want
 
 
+def test_exact_knn_far_from_the_origin(spark):
+    rng = np.random.default_rng(6)
+    ref = 1e6 + np.round(rng.random((3_000, 4)), 2)  # many equal and nearly equal distances
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(ref)], "id long, v array<double>")
+    have = {}
+    for r in exact_knn(df.filter("id < 50"), df, "id", "id", "v", 5, exclude_self=True).collect():
+        have.setdefault(r["q_key"], []).append((r["rank"], r["r_key"]))
+    want = {i: sorted((sum((a - b) ** 2 for a, b in zip(ref[i], x)), j) for j, x in enumerate(ref) if j != i)[:5] for i in range(50)}
+    assert {i: [j for _, j in sorted(found)] for i, found in have.items()} == {i: [j for _, j in near] for i, near in want.items()}
+
+
 def test_each_curve_sends_on_its_nearest_references_only():
     refs = pa.table({"r_key": list(range(90)) + [0], "r_v": [[float(i)] for i in range(90)] + [[0.0]], "b": [i // 30 for i in range(90)] + [0]})
     queries = pa.table({"q_key": [7, 8], "q_v": [[0.0], [59.4]], "b": [0, 2]})
