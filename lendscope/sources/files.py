@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+_SPLIT = 128 << 20  # bytes of text that one task reads, at most about
+
+
+def _text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of text files, split into tasks of bounded size even where the session allows larger ones.
+
+    The frame belongs to a session of its own, which has the settings of ``spark`` but for that one.
+    """
+    name, own = "spark.sql.files.maxPartitionBytes", spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key != name and spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set(name, min(_SPLIT, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()))
+    return own.read.text(path)
 
 
 def read_json_records(
@@ -24,7 +38,7 @@ def read_json_records(
     flag, and both results read their part back. The path must not exist yet.
     """
     read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    lines = spark.read.text(path).filter(F.col("value").rlike(r"\S"))
+    lines = _text_lines(spark, path).filter(F.col("value").rlike(r"\S"))
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     parsed = lines.select("value", F.from_json("value", read_schema, options).alias("record"))
     # An array of objects would parse as its first one.
@@ -84,7 +98,7 @@ def read_csv_deliveries(
     can be split. The parse runs once: its output is written to ``staging_path``, which must not
     exist yet, and both results read their part back.
     """
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    lines = _text_lines(spark, path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
     first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
     headers = [row["header"] for row in first.select("header").distinct().limit(MAX_HEADERS + 1).collect()]
     if len(headers) > MAX_HEADERS:

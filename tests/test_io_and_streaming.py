@@ -223,3 +223,14 @@ def test_json_objects_may_follow_tabs(spark, tmp_path):
     (tmp_path / "lines.json").write_text('\t{"id": 1}\n \t \n[{"id": 2}]\n')
     records, kept = read_json_records(spark, str(tmp_path / "lines.json"), T.StructType([T.StructField("id", T.LongType())]), str(tmp_path / "staged"))
     assert [r["id"] for r in records.collect()] == [1] and [r["line"] for r in kept.collect()] == ['[{"id": 2}]']
+
+
+def test_large_text_files_are_split_whatever_the_session_allows(spark, tmp_path, monkeypatch):
+    (tmp_path / "lines.json").write_text("".join(f'{{"id": {i}}}\n' for i in range(20_000)))
+    monkeypatch.setattr("lendscope.sources.files._SPLIT", 10_000)
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    records, _ = read_json_records(spark, str(tmp_path / "lines.json"), T.StructType([T.StructField("id", T.LongType())]), str(tmp_path / "staged"))
+    assert len(list((tmp_path / "staged" / "malformed=false").glob("*.parquet"))) > 20
+    assert records.agg({"id": "sum"}).first()[0] == sum(range(20_000))
+    assert spark.conf.get(name) == before
